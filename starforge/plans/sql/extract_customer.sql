@@ -1,0 +1,2 @@
+WITH {staged_extracts}
+SELECT * FROM customer_raw

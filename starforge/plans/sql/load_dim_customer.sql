@@ -1,0 +1,2 @@
+{reloaded_star}
+SELECT * FROM dimcustomer

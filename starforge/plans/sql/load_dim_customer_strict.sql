@@ -1,0 +1,14 @@
+-- Customer upsert of the second variant: NULL names kept, full name NULL if a part is.
+WITH {staged_extracts},
+src AS (
+  SELECT CAST(customerid AS INTEGER) AS customerid, firstname || ' ' || lastname AS fullname,
+         CAST(COALESCE(territoryid, 0) AS INTEGER) AS territoryid
+  FROM customer_raw_nullable)
+SELECT CASE WHEN t.customerkey IS NOT NULL THEN t.customerkey
+            ELSE (SELECT COALESCE(MAX(customerkey), 0) FROM prior_dim_customer)
+                 + ROW_NUMBER() OVER (PARTITION BY t.customerkey IS NULL ORDER BY s.customerid)
+       END AS customerkey,
+       CAST(COALESCE(t.customerid, s.customerid) AS INTEGER) AS customerid,
+       CASE WHEN s.customerid IS NOT NULL THEN s.fullname ELSE t.fullname END AS fullname,
+       CASE WHEN s.customerid IS NOT NULL THEN s.territoryid ELSE t.territoryid END AS territoryid
+FROM prior_dim_customer t FULL OUTER JOIN src s ON t.customerid = s.customerid

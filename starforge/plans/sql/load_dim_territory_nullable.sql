@@ -1,0 +1,10 @@
+-- Territory upsert of the second variant: staged NULL names and codes overwrite.
+WITH {staged_extracts}
+SELECT CASE WHEN t.territorykey IS NOT NULL THEN t.territorykey
+            ELSE (SELECT COALESCE(MAX(territorykey), 0) FROM prior_dim_territory)
+                 + ROW_NUMBER() OVER (PARTITION BY t.territorykey IS NULL ORDER BY s.territoryid)
+       END AS territorykey,
+       COALESCE(t.territoryid, s.territoryid) AS territoryid,
+       CASE WHEN s.territoryid IS NOT NULL THEN s.territoryname ELSE t.territoryname END AS territoryname,
+       CASE WHEN s.territoryid IS NOT NULL THEN s.countrycode ELSE t.countryregioncode END AS countryregioncode
+FROM prior_dim_territory t FULL OUTER JOIN territory_raw_nullable s ON t.territoryid = s.territoryid
