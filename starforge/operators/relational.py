@@ -116,7 +116,9 @@ def lookup_key(facts: DataFrame, dim: DataFrame, fact_col: str | Column, dim_col
     if estimated_bytes(pairs, dim_rows) <= broadcast_max_bytes:
         joined = tagged.join(F.broadcast(pairs), cond, "inner")
     else:
-        hot = hot_ids(tagged, "_lk_fact_id", min_share)
+        # A stream cannot be counted ahead of time; there the skew-aware split is left
+        # to adaptive execution of each micro-batch.
+        hot = [] if facts.isStreaming else hot_ids(tagged, "_lk_fact_id", min_share)
         if hot:
             hot_pairs = pairs.where(F.col("_lk_id").isin(hot))
             hot_part = tagged.where(F.col("_lk_fact_id").isin(hot)).join(
