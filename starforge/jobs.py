@@ -8,6 +8,8 @@ Reports over the reloaded star share one load per session and source folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from starforge.plans.loads import (
 from starforge.schemas import WAREHOUSE, conform
 from starforge.session import new_work_dir
 from starforge.sources import ParquetSources, Warehouse
+from starforge.sources.jdbc import JdbcConnection, jdbc_table_scan, publish_tables
 
 # Share of order lines from which a product counts as a heavy hitter.
 FREQUENT_PRODUCT_SHARE = 0.01
@@ -333,3 +336,31 @@ def incremental_sales_extract(spark: SparkSession, sf_dir: str,
     wh.write("sales_raw_incremental", incremental.changed_sales(header, detail, since))
     wh.write(incremental.MARK_TABLE, incremental.high_water_mark(header, detail))
     return wh.read("sales_raw_incremental")
+
+
+# -- database publishing ----------------------------------------------------------------
+JDBC_URL_SETTING = "spark.starforge.jdbc.url"
+PUBLISHED_TABLES = ["dimproduct", "dimcustomer", "dimsalesterritory", "dimdate", "factsales"]
+
+
+def jdbc_connection(spark: SparkSession, label: str) -> JdbcConnection:
+    """The database named by the session setting ``spark.starforge.jdbc.url``.
+
+    Without that setting, an in-memory Derby database inside the Spark JVM is used,
+    which only a local session (driver and executors in one process) can reach.
+    """
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    if not url:
+        url = f"jdbc:derby:memory:{label}_{uuid.uuid4().hex[:12]};create=true"
+    return JdbcConnection(url)
+
+
+def warehouse_jdbc_publish(spark: SparkSession, sf_dir: str,
+                           conn: JdbcConnection | None = None) -> DataFrame:
+    """Publish the reloaded warehouse to database tables (emptied first, batched inserts)
+    and return the fact as read back from the database."""
+    conn = conn or jdbc_connection(spark, "warehouse")
+    t = _star_tables(spark, sf_dir)
+    publish_tables({n: t[n] for n in PUBLISHED_TABLES}, conn, PUBLISHED_TABLES)
+    return jdbc_table_scan(spark, conn, "factsales", WAREHOUSE["factsales"],
+                           partition_column="salesorderdetailid")
