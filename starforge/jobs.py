@@ -364,3 +364,11 @@ def warehouse_jdbc_publish(spark: SparkSession, sf_dir: str,
     publish_tables({n: t[n] for n in PUBLISHED_TABLES}, conn, PUBLISHED_TABLES)
     return jdbc_table_scan(spark, conn, "factsales", WAREHOUSE["factsales"],
                            partition_column="salesorderdetailid")
+
+
+def fact_drop_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per drop reason, the lines, quantity and line total the reload leaves out of the fact."""
+    t = _star_tables(spark, sf_dir)
+    drops = checks.fact_drop_reasons(t["sales_raw"], t, reloaded_star(spark, sf_dir).rows,
+                                     keep_measures=True)
+    return checks.fact_drop_summary(drops)

@@ -164,15 +164,17 @@ def fact_load_reconciliation(sales_raw: DataFrame, fact: DataFrame) -> DataFrame
 
 
 def fact_drop_reasons(sales_raw: DataFrame, dims: Mapping[str, DataFrame],
-                      rows: Mapping[str, int] | None = None) -> DataFrame:
+                      rows: Mapping[str, int] | None = None,
+                      keep_measures: bool = False) -> DataFrame:
     """Every staged line the fact load leaves out, with the first reason that applies.
 
     Reasons, in order: no_order_date, unknown_date (the date dimension lacks the day),
     unknown_product, unknown_customer, unknown_territory.
     """
     rows = rows or {}
+    measures = ["orderqty", "linetotal"] if keep_measures else []
     lines = sales_raw.select("salesorderid", "salesorderdetailid", "orderdate", "productid",
-                             "customerid", "territoryid")
+                             "customerid", "territoryid", *measures)
     lines = lines.withColumn("_day", F.col("orderdate").cast("date"))
     lines = with_membership(lines, "_day", dims["dimdate"].select("full_date"), "_has_date",
                             rows.get("dimdate"))
@@ -190,4 +192,15 @@ def fact_drop_reasons(sales_raw: DataFrame, dims: Mapping[str, DataFrame],
               .when(~F.col("_has_territory"), "unknown_territory"))
     return (lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("salesorderid", "salesorderdetailid", "productid", "customerid",
-                    "territoryid", "reason"))
+                    "territoryid", "reason", *measures))
+
+
+def fact_drop_summary(drops: DataFrame) -> DataFrame:
+    """Dropped staged lines per reason: line count, quantity and line total.
+
+    ``drops`` is the output of ``fact_drop_reasons`` with ``keep_measures=True``.
+    """
+    return drops.groupBy("reason").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.coalesce(F.sum("orderqty"), F.lit(0)).cast("long").alias("total_orderqty"),
+        F.coalesce(F.sum("linetotal"), F.lit(0)).cast(AMOUNT).alias("total_linetotal"))

@@ -9,11 +9,11 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from starforge.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from starforge.session import build_session
+
     session = build_session(master="local[4]", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-tests-"))

@@ -44,6 +44,7 @@ CASES = {
     jobs.dimension_integrity_check: "dimension_integrity_check",
     jobs.fact_load_reconciliation: "fact_load_reconciliation",
     jobs.fact_dropped_lines: "fact_dropped_lines",
+    jobs.fact_drop_summary: "fact_drop_summary",
     jobs.orphan_reference_report: "orphan_reference_report",
     jobs.order_header_current: "order_header_current",
     jobs.order_lines_dedup: "order_lines_dedup",
