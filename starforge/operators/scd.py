@@ -69,14 +69,15 @@ def assign_surrogate_keys(rows: DataFrame, id_col: str, key_col: str, start: int
     buckets = min(MAX_KEY_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
     ident = F.col(id_col).cast("long")
     if buckets == 1:
-        bucket: Column = F.lit(0)
-    else:
-        fractions = [i / buckets for i in range(1, buckets)]
-        bounds = rows.agg(F.percentile_approx(ident, fractions, 10_000).alias("b")).first()["b"]
-        bounds = sorted(set(int(b) for b in bounds))
-        # Number of boundaries at or below the id: never decreases as the id grows.
-        bucket = F.size(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]),
-                                 lambda b: b <= ident))
+        # At most rows_per_bucket new members: one sorted task numbers them all.
+        return rows.withColumn(key_col, (F.lit(start) + F.row_number().over(
+            Window.orderBy(ident))).cast("long"))
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = rows.agg(F.percentile_approx(ident, fractions, 10_000).alias("b")).first()["b"]
+    bounds = sorted(set(int(b) for b in bounds))
+    # Number of boundaries at or below the id: never decreases as the id grows.
+    bucket: Column = F.size(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]),
+                                     lambda b: b <= ident))
     tagged = rows.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
