@@ -4,6 +4,7 @@ from starforge.functions.columns import (
     UNKNOWN,
     cast_decimal,
     cast_to_date,
+    checked_int,
     clean_id,
     concat_skip_null,
     concat_strict,
@@ -23,6 +24,7 @@ __all__ = [
     "UNKNOWN",
     "cast_decimal",
     "cast_to_date",
+    "checked_int",
     "clean_id",
     "concat_skip_null",
     "concat_strict",

@@ -36,8 +36,21 @@ def nan_to_null(c, dtype: DataType | None = None) -> Column:
     return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
 
 
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
+def checked_int(c) -> Column:
+    """Cast to a 32-bit integer, failing on a value outside its range whatever the
+    session's ANSI setting (a plain non-ANSI cast would wrap or give NULL)."""
+    c = _col(c)
+    out_of_range = (c < F.lit(INT_MIN)) | (c > F.lit(INT_MAX))
+    return F.when(out_of_range, F.raise_error(F.concat(
+        F.lit("value outside the 32-bit integer range: "), c.cast("string")))).otherwise(
+        c).cast("int")
+
+
 def round_to_int(c, dtype: DataType | None = None) -> Column:
-    """Round half away from zero to a 32-bit integer; out of range fails (ANSI cast).
+    """Round half away from zero to a 32-bit integer; a value out of range fails.
 
     A bare cast would truncate 2.5 to 2; the database conversion this mirrors gives 3.
     """
@@ -45,8 +58,8 @@ def round_to_int(c, dtype: DataType | None = None) -> Column:
     if dtype is not None and isinstance(dtype, IntegerType):
         return c
     if dtype is not None and not isinstance(dtype, (DoubleType, FloatType, DecimalType)):
-        return c.cast("int")
-    return F.round(c.cast("double") if dtype is None else c, 0).cast("int")
+        return checked_int(c)
+    return checked_int(F.round(c.cast("double") if dtype is None else c, 0))
 
 
 def clean_id(c, dtype: DataType | None = None) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions import clean_id, date_key, full_name
+from starforge.functions import checked_int, clean_id, date_key, full_name
 from starforge.operators.scd import insert_if_absent, scd1_upsert
 from starforge.schemas import WAREHOUSE, conform
 
@@ -42,6 +42,7 @@ def load_dim_customer(dim: DataFrame, customer_raw: DataFrame, strict: bool = Fa
     Several staged customers whose ids clean to the same value (two missing ids both
     become 0) make the load fail, leaving the dimension as it was.
     """
+    dim = dim.withColumn("customerid", checked_int("customerid"))
     nxt = scd1_upsert(conform(dim, WAREHOUSE["dimcustomer"]),
                       customer_source(customer_raw, strict),
                       ["customerid"], "customerkey", ["fullname", "territoryid"])

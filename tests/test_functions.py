@@ -57,3 +57,14 @@ def test_cast_to_date_drops_time_of_day(spark):
 def test_cast_decimal_keeps_fraction(spark):
     df = spark.createDataFrame([(1.5,)], "x double")
     assert df.select(sf.cast_decimal("x", 19, 4)).first()[0] == decimal.Decimal("1.5000")
+
+
+def test_checked_int_fails_even_without_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([(5_000_000_000,)], "x long")
+        with pytest.raises(Exception, match="32-bit"):
+            df.select(sf.checked_int("x")).collect()
+        assert spark.createDataFrame([(7,)], "x long").select(sf.checked_int("x")).first()[0] == 7
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
