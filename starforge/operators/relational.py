@@ -35,6 +35,11 @@ def column_map(df: DataFrame, source_cols: Sequence[str], target_schema: StructT
                       for src, f in zip(source_cols, target_schema.fields)])
 
 
+def insert_select(target: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Append ``df``'s named columns to ``target`` (matched by name)."""
+    return target.unionByName(df.select(*columns))
+
+
 def filter_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull())
 
