@@ -19,7 +19,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, ShortType, ByteType
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
 # New members per bucket when numbering surrogate keys; each bucket is sorted in one task.
 ROWS_PER_KEY_BUCKET = 4_000_000
@@ -27,10 +27,6 @@ ROWS_PER_KEY_BUCKET = 4_000_000
 MAX_KEY_BUCKETS = 4_096
 
 
-class DuplicateKeyError(ValueError):
-    """A staged batch holds the same natural key more than once."""
-
-
 def duplicate_keys(source: DataFrame, keys: list[str]) -> DataFrame:
     """Natural keys that occur more than once in ``source``, with their counts."""
     return (source.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
@@ -50,20 +46,23 @@ def _single_row_per_key(source: DataFrame, keys: list[str], cols: list[str]) ->
 
 
 def assign_surrogate_keys(rows: DataFrame, id_col: str, key_col: str, start: int,
-                          rows_per_bucket: int = ROWS_PER_KEY_BUCKET) -> DataFrame:
+                          rows_per_bucket: int = ROWS_PER_KEY_BUCKET,
+                          count: int | None = None) -> DataFrame:
     """Number ``rows`` start+1, start+2, ... in ascending order of their unique ``id_col``.
 
     A global ``row_number()`` would sort every row in one task. Instead rows are split
     into buckets by an order-preserving function of the id (its position among
-    approximate quantile boundaries of the ids), each bucket is counted, a running sum over the small counts table gives
-    each bucket's offset, and ``row_number()`` runs within buckets only. Because the
+    approximate quantile boundaries of the ids), each bucket is counted, a running sum
+    over the small counts table gives each bucket's offset, and ``row_number()`` runs
+    within buckets only. Because the
     bucket function never decreases with the id, the keys equal the global numbering
     whatever the bucket boundaries, so they are the same on every run and partitioning.
+    ``count`` is the number of rows when the caller already knows it.
     """
     dtype = rows.schema[id_col].dataType
     if not isinstance(dtype, (LongType, IntegerType, ShortType, ByteType)):
         raise TypeError(f"surrogate keys need an integer id column, got {dtype}")
-    n = rows.select(id_col).count()
+    n = rows.select(id_col).count() if count is None else count
     if n == 0:
         return rows.withColumn(key_col, F.lit(None).cast("long"))
     buckets = min(MAX_KEY_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
@@ -91,11 +90,13 @@ def assign_surrogate_keys(rows: DataFrame, id_col: str, key_col: str, start: int
 
 
 def scd1_upsert(target: DataFrame, source: DataFrame, keys: list[str], surrogate_key: str,
-                update_cols: list[str]) -> DataFrame:
+                update_cols: list[str], stats: dict | None = None) -> DataFrame:
     """Type 1 upsert of ``source`` into ``target``; returns the next state of the target.
 
     ``target`` holds ``surrogate_key``, ``keys``, ``update_cols`` and possibly more columns,
     which are kept. New members are numbered after the highest existing surrogate key.
+    One pass over the joined rows finds that key, the number of new members and the
+    size of the result; ``stats``, when given, receives ``rows`` and ``inserted``.
     """
     if len(keys) != 1:
         raise ValueError("scd1_upsert expects one natural key column")
@@ -112,10 +113,15 @@ def scd1_upsert(target: DataFrame, source: DataFrame, keys: list[str], surrogate
           for c in update_cols],
         *[F.col(f"t.{c}").alias(c) for c in other],
     )
-    start = target.agg(F.max(surrogate_key)).first()[0] or 0
+    summary = merged.agg(F.max(surrogate_key).alias("top"),
+                         F.count_if(F.col(surrogate_key).isNull()).alias("new"),
+                         F.count(F.lit(1)).alias("rows")).first()
+    start = summary["top"] or 0
+    if stats is not None:
+        stats.update(rows=summary["rows"], inserted=summary["new"])
     known = merged.where(F.col(surrogate_key).isNotNull())
     new = assign_surrogate_keys(merged.where(F.col(surrogate_key).isNull()).drop(surrogate_key),
-                                key, surrogate_key, start)
+                                key, surrogate_key, start, count=summary["new"])
     return known.unionByName(new).select(*target.columns)
 
 

@@ -19,10 +19,11 @@ def product_source(product_raw: DataFrame) -> DataFrame:
     return product_raw.select("productid", "productname", "productnumber", "listprice")
 
 
-def load_dim_product(dim: DataFrame, product_raw: DataFrame) -> DataFrame:
+def load_dim_product(dim: DataFrame, product_raw: DataFrame, stats: dict | None = None) -> DataFrame:
     """Upsert name, number and list price on ``productid``; category names are not kept."""
     nxt = scd1_upsert(conform(dim, WAREHOUSE["dimproduct"]), product_source(product_raw),
-                      ["productid"], "productkey", ["productname", "productnumber", "listprice"])
+                      ["productid"], "productkey", ["productname", "productnumber", "listprice"],
+                      stats)
     return conform(nxt, WAREHOUSE["dimproduct"])
 
 
@@ -36,7 +37,8 @@ def customer_source(customer_raw: DataFrame, strict: bool = False) -> DataFrame:
         clean_id("territoryid", schema["territoryid"].dataType).alias("territoryid"))
 
 
-def load_dim_customer(dim: DataFrame, customer_raw: DataFrame, strict: bool = False) -> DataFrame:
+def load_dim_customer(dim: DataFrame, customer_raw: DataFrame, strict: bool = False,
+                      stats: dict | None = None) -> DataFrame:
     """Upsert full name and territory on the cleaned ``customerid``.
 
     Several staged customers whose ids clean to the same value (two missing ids both
@@ -45,7 +47,7 @@ def load_dim_customer(dim: DataFrame, customer_raw: DataFrame, strict: bool = Fa
     dim = dim.withColumn("customerid", checked_int("customerid"))
     nxt = scd1_upsert(conform(dim, WAREHOUSE["dimcustomer"]),
                       customer_source(customer_raw, strict),
-                      ["customerid"], "customerkey", ["fullname", "territoryid"])
+                      ["customerid"], "customerkey", ["fullname", "territoryid"], stats)
     return conform(nxt, WAREHOUSE["dimcustomer"])
 
 
@@ -59,10 +61,12 @@ def territory_source(territory_raw: DataFrame) -> DataFrame:
         "territoryid", "territoryname", F.col("countrycode").alias("countryregioncode"))
 
 
-def load_dim_territory(dim: DataFrame, territory_raw: DataFrame) -> DataFrame:
+def load_dim_territory(dim: DataFrame, territory_raw: DataFrame,
+                       stats: dict | None = None) -> DataFrame:
     """Upsert name and country code on ``territoryid``; staged NULLs overwrite too."""
     nxt = scd1_upsert(conform(dim, WAREHOUSE["dimsalesterritory"]), territory_source(territory_raw),
-                      ["territoryid"], "territorykey", ["territoryname", "countryregioncode"])
+                      ["territoryid"], "territorykey", ["territoryname", "countryregioncode"],
+                      stats)
     return conform(nxt, WAREHOUSE["dimsalesterritory"])
 
 

@@ -116,11 +116,14 @@ def run_star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
     # 2. dimensions, each from its written staging table and current state
     staged = {name: wh.read(name, STAGING[name]) for name in EXTRACT_STEPS
               if name != "date_raw" or options.refresh_dates}
+    stats: dict[str, dict] = {name: {} for name in DIMENSION_STEPS}
     loaders = {
-        "dimproduct": lambda cur: dim_loads.load_dim_product(cur, staged["product_raw"]),
+        "dimproduct": lambda cur: dim_loads.load_dim_product(
+            cur, staged["product_raw"], stats=stats["dimproduct"]),
         "dimcustomer": lambda cur: dim_loads.load_dim_customer(
-            cur, staged["customer_raw"], strict=options.strict_names),
-        "dimsalesterritory": lambda cur: dim_loads.load_dim_territory(cur, staged["territory_raw"]),
+            cur, staged["customer_raw"], strict=options.strict_names, stats=stats["dimcustomer"]),
+        "dimsalesterritory": lambda cur: dim_loads.load_dim_territory(
+            cur, staged["territory_raw"], stats=stats["dimsalesterritory"]),
     }
     if options.refresh_dates:
         loaders["dimdate"] = lambda cur: dim_loads.load_dim_date(cur, staged["date_raw"])
@@ -128,9 +131,11 @@ def run_star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
         result.versions[name] = wh.write(name, load(current_dimension(wh, name, prior)))
         done(name)
 
-    # 3. fact, from the written dimensions (or the untouched date dimension)
+    # 3. fact, from the written dimensions (or the untouched date dimension); row counts
+    # come from the upserts' own summaries where they ran
     dims = {name: current_dimension(wh, name, prior) for name in DIMENSION_STEPS}
-    rows = {name: (wh.row_count(name) if wh.exists(name) else dims[name].count())
+    rows = {name: stats[name].get("rows") or (wh.row_count(name) if wh.exists(name)
+                                              else dims[name].count())
             for name in DIMENSION_STEPS}
     result.rows.update(rows)
     resolved = Dimensions(rows=rows, **dims)
