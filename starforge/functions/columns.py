@@ -52,7 +52,7 @@ def checked_int(c) -> Column:
 def round_to_int(c, dtype: DataType | None = None) -> Column:
     """Round half away from zero to a 32-bit integer; a value out of range fails.
 
-    A bare cast would truncate 2.5 to 2; the database conversion this mirrors gives 3.
+    A bare cast would truncate 2.5 to 2; a warehouse's numeric-to-integer conversion gives 3.
     """
     c = _col(c)
     if dtype is not None and isinstance(dtype, IntegerType):

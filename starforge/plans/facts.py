@@ -1,7 +1,7 @@
 """Fact loads: staged sales lines -> fact rows keyed by the four dimensions.
 
 The fact is a chain of inner lookups, so a line that misses any dimension is dropped,
-as in the load it reproduces (``fact_drop_reasons`` in ``starforge.plans.checks`` makes
+by design of the star (``fact_drop_reasons`` in ``starforge.plans.checks`` makes
 those drops visible). Each lookup broadcasts the dimension's (id, key) pairs when they
 are small and falls back to a skew-aware shuffle join otherwise, so the large staged
 table is never shuffled for a small dimension.

@@ -1,6 +1,6 @@
 """Whole star loads: extracts, dimensions and fact as one Spark application.
 
-The load runs in three phases, as the task graph it replaces did:
+The load runs in three phases:
 
 1. extracts: source tables -> staging tables (each replaced whole)
 2. dimensions: staging + current dimension -> next dimension (written in place)
