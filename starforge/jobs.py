@@ -372,3 +372,19 @@ def fact_drop_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     drops = checks.fact_drop_reasons(t["sales_raw"], t, reloaded_star(spark, sf_dir).rows,
                                      keep_measures=True)
     return checks.fact_drop_summary(drops)
+
+
+def customer_territory_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reloaded fact lines whose order territory differs from the customer's territory."""
+    t = _star_tables(spark, sf_dir)
+    return reports.customer_territory_mismatch(
+        t["factsales"], t["dimcustomer"], t["dimsalesterritory"],
+        dimcustomer_rows=reloaded_star(spark, sf_dir).rows.get("dimcustomer"))
+
+
+def late_line_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per order month, the staged lines that arrived late and what they add."""
+    s = sources(spark, sf_dir)
+    h = s["order_header"].select("salesorderid", "orderdate")
+    d = s["order_detail"].select("salesorderid", "linetotal", "modifieddate")
+    return checks.late_line_arrivals(h.join(d, "salesorderid"))

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
+from starforge.session import checkpoint_root
+
 # New members per bucket when numbering surrogate keys; each bucket is sorted in one task.
 ROWS_PER_KEY_BUCKET = 4_000_000
 # Upper bound on buckets, which bounds the offsets table that is broadcast.
@@ -95,8 +97,9 @@ def scd1_upsert(target: DataFrame, source: DataFrame, keys: list[str], surrogate
 
     ``target`` holds ``surrogate_key``, ``keys``, ``update_cols`` and possibly more columns,
     which are kept. New members are numbered after the highest existing surrogate key.
-    One pass over the joined rows finds that key, the number of new members and the
-    size of the result; ``stats``, when given, receives ``rows`` and ``inserted``.
+    The target and the batch are joined once; one pass over the joined rows finds that
+    key, the number of new members and the size of the result. ``stats``, when given,
+    receives ``rows`` and ``inserted``. Needs the session's checkpoint folder to be set.
     """
     if len(keys) != 1:
         raise ValueError("scd1_upsert expects one natural key column")
@@ -113,6 +116,11 @@ def scd1_upsert(target: DataFrame, source: DataFrame, keys: list[str], surrogate
           for c in update_cols],
         *[F.col(f"t.{c}").alias(c) for c in other],
     )
+    # Joined once and written to the session's reliable checkpoint folder: the summary,
+    # the kept members and the new members below all read it instead of joining again,
+    # and the repeated-key check fails here, before anything is written.
+    checkpoint_root(target.sparkSession)
+    merged = merged.checkpoint(eager=True)
     summary = merged.agg(F.max(surrogate_key).alias("top"),
                          F.count_if(F.col(surrogate_key).isNull()).alias("new"),
                          F.count(F.lit(1)).alias("rows")).first()

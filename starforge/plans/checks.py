@@ -204,3 +204,28 @@ def fact_drop_summary(drops: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.coalesce(F.sum("orderqty"), F.lit(0)).cast("long").alias("total_orderqty"),
         F.coalesce(F.sum("linetotal"), F.lit(0)).cast(AMOUNT).alias("total_linetotal"))
+
+
+# A line whose row changed this many days or more after its order date arrived late.
+LATE_AFTER_DAYS = 20
+
+
+def late_line_arrivals(sales_lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per order month: staged lines, those that arrived late, their line total and the
+    longest delay in days.
+
+    ``sales_lines`` holds header-line pairs with the order date and the line's
+    ``modifieddate``. Late lines change totals of months that may already be reported.
+    """
+    lines = (sales_lines.where(F.col("orderdate").isNotNull())
+             .withColumn("_delay", F.datediff(F.col("modifieddate").cast("date"),
+                                              F.col("orderdate").cast("date")))
+             .withColumn("_late", F.col("_delay") >= F.lit(late_after_days)))
+    return lines.groupBy(
+        F.year("orderdate").cast("int").alias("calendar_year"),
+        F.month("orderdate").cast("int").alias("month_number_of_year")).agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.count_if(F.col("_late")).cast("long").alias("late_lines"),
+        F.coalesce(F.sum(F.when(F.col("_late"), F.col("linetotal"))), F.lit(0)).cast(AMOUNT)
+         .alias("late_linetotal"),
+        F.max(F.when(F.col("_late"), F.col("_delay"))).cast("int").alias("max_delay_days"))
