@@ -27,6 +27,7 @@ from starforge.plans.loads import (
     prior_state,
     run_star_load,
     staged_extracts,
+    write_staging,
 )
 from starforge.schemas import WAREHOUSE, conform
 from starforge.session import new_work_dir
@@ -119,13 +120,16 @@ def extract_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def staging_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild the five staging tables, each replaced whole; report the rows written."""
+    """Rebuild the five staging tables, each replaced whole; report the rows written.
+
+    The extracts run as independent concurrent jobs: one failing leaves the others
+    written and its own previous table current.
+    """
     wh = fresh_warehouse(spark, "staging_refresh")
-    written = []
-    for name, df in staged_extracts(sources(spark, sf_dir), FULL).items():
-        wh.write(name, df)
-        written.append(wh.read(name).agg(F.lit(name).alias("staging_table"),
-                                         F.count(F.lit(1)).cast("long").alias("rows_written")))
+    versions = write_staging(sources(spark, sf_dir), wh, FULL)
+    written = [wh.read(name).agg(F.lit(name).alias("staging_table"),
+                                 F.count(F.lit(1)).cast("long").alias("rows_written"))
+               for name in versions]
     out = written[0]
     for df in written[1:]:
         out = out.unionByName(df)

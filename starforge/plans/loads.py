@@ -16,7 +16,8 @@ it is complete.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -93,25 +94,67 @@ def prior_state(sources: Mapping[str, DataFrame], names=tuple(PRIOR_TO_DIMENSION
     return {PRIOR_TO_DIMENSION[n]: sources[n] for n in names}
 
 
+class StepsFailed(RuntimeError):
+    """Several independent steps of one phase failed; ``errors`` maps step to error."""
+
+    def __init__(self, errors: dict[str, BaseException]):
+        super().__init__("steps failed: " + ", ".join(f"{k}: {v}" for k, v in errors.items()))
+        self.errors = errors
+
+
+def run_phase(steps: Mapping[str, Callable[[], int]], parallelism: int = 4,
+              stop_after: str | None = None) -> dict[str, int]:
+    """Run independent steps, each writing one table, as concurrent Spark jobs.
+
+    Small steps then share the cluster with large ones instead of waiting in line. Every
+    step is attempted; a failure leaves the other tables written and its own previous
+    version current, and is raised once all steps have finished. With ``stop_after`` the
+    steps run one by one in order and the phase raises ``LoadStopped`` after that step.
+    """
+    results: dict[str, int] = {}
+    if stop_after is not None and stop_after in steps:
+        for name, step in steps.items():
+            results[name] = step()
+            if name == stop_after:
+                raise LoadStopped(f"load stopped after {name}")
+        return results
+    errors: dict[str, BaseException] = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {pool.submit(step): name for name, step in steps.items()}
+        for future in as_completed(futures):
+            try:
+                results[futures[future]] = future.result()
+            except Exception as err:  # collected and raised below, after every step ran
+                errors[futures[future]] = err
+    if len(errors) == 1:
+        raise next(iter(errors.values()))
+    if errors:
+        raise StepsFailed(errors)
+    return results
+
+
+def write_staging(sources: Mapping[str, DataFrame], wh: Warehouse, options: LoadOptions = FULL,
+                  parallelism: int = 4, stop_after: str | None = None) -> dict[str, int]:
+    """Replace every staging table of a load; returns the versions written."""
+    extracts = staged_extracts(sources, options)
+    return run_phase({name: (lambda n=name, df=df: wh.write(n, df)) for name, df in extracts.items()},
+                     parallelism, stop_after)
+
+
 def run_star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
                   prior: Mapping[str, DataFrame] | None = None, options: LoadOptions = FULL,
-                  stop_after: str | None = None) -> LoadResult:
+                  stop_after: str | None = None, parallelism: int = 4) -> LoadResult:
     """Run one full load into ``wh``; returns the versions written and their row counts.
 
     ``prior`` gives the starting state of dimensions the warehouse does not hold yet
     (keys ``dimproduct``, ``dimcustomer``, ``dimsalesterritory``, ``dimdate``).
-    ``stop_after`` names a step after which the load raises ``LoadStopped``.
+    ``stop_after`` names a step after which the load raises ``LoadStopped``. The steps
+    of each phase are independent and run as up to ``parallelism`` concurrent jobs.
     """
     result = LoadResult(wh)
 
-    def done(step: str) -> None:
-        if stop_after == step:
-            raise LoadStopped(f"load stopped after {step}")
-
     # 1. extracts
-    for name, df in staged_extracts(sources, options).items():
-        result.versions[name] = wh.write(name, df)
-        done(name)
+    result.versions.update(write_staging(sources, wh, options, parallelism, stop_after))
 
     # 2. dimensions, each from its written staging table and current state
     staged = {name: wh.read(name, STAGING[name]) for name in EXTRACT_STEPS
@@ -127,9 +170,9 @@ def run_star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
     }
     if options.refresh_dates:
         loaders["dimdate"] = lambda cur: dim_loads.load_dim_date(cur, staged["date_raw"])
-    for name, load in loaders.items():
-        result.versions[name] = wh.write(name, load(current_dimension(wh, name, prior)))
-        done(name)
+    result.versions.update(run_phase(
+        {name: (lambda n=name, load=load: wh.write(n, load(current_dimension(wh, n, prior))))
+         for name, load in loaders.items()}, parallelism, stop_after))
 
     # 3. fact, from the written dimensions (or the untouched date dimension); row counts
     # come from the upserts' own summaries where they ran
@@ -141,5 +184,6 @@ def run_star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
     resolved = Dimensions(rows=rows, **dims)
     build = load_fact_sales_lean if options.lean_fact else load_fact_sales
     result.versions[FACT_STEP] = wh.write(FACT_STEP, build(staged["sales_raw"], resolved))
-    done(FACT_STEP)
+    if stop_after == FACT_STEP:
+        raise LoadStopped(f"load stopped after {FACT_STEP}")
     return result

@@ -11,6 +11,7 @@ from starforge.plans.loads import (
     LoadStopped,
     prior_state,
     run_star_load,
+    write_staging,
 )
 from starforge.sources import Warehouse
 
@@ -107,3 +108,20 @@ def test_repeated_staged_customer_fails_before_fact(spark, sf0001, scratch):
         run_star_load(src, wh, prior=prior_state(src))
     assert not wh.exists(FACT_STEP)
     assert not wh.exists("dimcustomer")
+
+
+def test_failed_extract_leaves_other_staging_tables_written(spark, sf0001, scratch):
+    src = dict(sources(spark, sf0001))
+    wh = Warehouse(spark, scratch)
+    write_staging(src, wh)
+    before = as_set(wh.read("territory_raw"))
+    # Made-up failure: the territory source breaks while being read.
+    src["sales_territory"] = src["sales_territory"].withColumn(
+        "name", F.when(F.col("territoryid") > 0, F.raise_error(F.lit("source unreadable")))
+        .otherwise(F.col("name")))
+    with pytest.raises(Exception, match="source unreadable"):
+        write_staging(src, wh)
+    assert as_set(wh.read("territory_raw")) == before
+    for name in ("product_raw", "customer_raw", "sales_raw", "date_raw"):
+        assert wh.current_version(name) == 2
+    assert wh.current_version("territory_raw") == 1
