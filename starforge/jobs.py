@@ -24,6 +24,7 @@ from starforge.plans.loads import (
     SCRIPT,
     LoadResult,
     LoadStopped,
+    count_rows,
     prior_state,
     run_star_load,
     staged_extracts,
@@ -191,7 +192,7 @@ def _fact_job(spark, sf_dir, label, build) -> DataFrame:
     wh = fresh_warehouse(spark, label)
     wh.write("sales_raw", extract.extract_sales(s["order_header"], s["order_detail"]))
     prior = {name: conform(df, WAREHOUSE[name]) for name, df in prior_state(s).items()}
-    resolved = Dimensions(**prior, rows={n: df.count() for n, df in prior.items()})
+    resolved = Dimensions(**prior, rows=count_rows(prior))
     wh.write("factsales", build(wh.read("sales_raw"), resolved))
     return wh.read("factsales")
 

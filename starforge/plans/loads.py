@@ -21,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starforge.plans import dimensions as dim_loads
 from starforge.plans import extract
@@ -89,6 +90,18 @@ def current_dimension(wh: Warehouse, name: str, prior: Mapping[str, DataFrame] |
     return wh.spark.createDataFrame([], WAREHOUSE[name])
 
 
+def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in one Spark job (a union of one-row counts)."""
+    if not frames:
+        return {}
+    parts = [df.agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows"))
+             for name, df in frames.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r["table"]: r["rows"] for r in union.collect()}
+
+
 def prior_state(sources: Mapping[str, DataFrame], names=tuple(PRIOR_TO_DIMENSION)) -> dict[str, DataFrame]:
     """Map ``prior_dim_*`` source tables onto the dimensions they describe."""
     return {PRIOR_TO_DIMENSION[n]: sources[n] for n in names}
@@ -177,9 +190,8 @@ def run_star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
     # 3. fact, from the written dimensions (or the untouched date dimension); row counts
     # come from the upserts' own summaries where they ran
     dims = {name: current_dimension(wh, name, prior) for name in DIMENSION_STEPS}
-    rows = {name: stats[name].get("rows") or (wh.row_count(name) if wh.exists(name)
-                                              else dims[name].count())
-            for name in DIMENSION_STEPS}
+    rows = {name: stats[name]["rows"] for name in DIMENSION_STEPS if stats[name].get("rows")}
+    rows.update(count_rows({n: dims[n] for n in DIMENSION_STEPS if n not in rows}))
     result.rows.update(rows)
     resolved = Dimensions(rows=rows, **dims)
     build = load_fact_sales_lean if options.lean_fact else load_fact_sales

@@ -13,7 +13,7 @@ from starforge.jobs import fresh_warehouse, sources
 from starforge.plans import dimensions as dims
 from starforge.plans import extract
 from starforge.plans.facts import Dimensions
-from starforge.plans.loads import prior_state
+from starforge.plans.loads import count_rows, prior_state
 from starforge.schemas import SOURCES, WAREHOUSE, conform
 from starforge.streaming import loads
 
@@ -27,7 +27,7 @@ def sales_stream_fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     src = sources(spark, sf_dir)
     wh = fresh_warehouse(spark, "sales_stream_fact_append")
     prior = {n: conform(df, WAREHOUSE[n]) for n, df in prior_state(src).items()}
-    resolved = Dimensions(**prior, rows={n: df.count() for n, df in prior.items()})
+    resolved = Dimensions(**prior, rows=count_rows(prior))
     loads.start_fact_append(_stream(spark, src, "order_detail"), src["order_header"], resolved,
                             wh).awaitTermination()
     return loads.read_appended(wh, schema=WAREHOUSE["factsales"])
