@@ -301,7 +301,7 @@ def staged_key_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dimension_integrity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _star_tables(spark, sf_dir)
-    return checks.dimension_integrity(t, t["factsales"])
+    return checks.dimension_integrity(t, t["factsales"], reloaded_star(spark, sf_dir).rows)
 
 
 def fact_load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -315,7 +315,9 @@ def fact_dropped_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def orphan_reference_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return checks.orphan_reference_report(sources(spark, sf_dir))
+    src = sources(spark, sf_dir)
+    parents = {parent for _, _, parent, _ in checks.SOURCE_REFERENCES}
+    return checks.orphan_reference_report(src, count_rows({p: src[p] for p in parents}))
 
 
 # -- order cleanup and incremental extract ---------------------------------------------------

@@ -53,12 +53,17 @@ def with_membership(df: DataFrame, col: str, ids: DataFrame, flag: str,
     return joined.withColumn(flag, F.coalesce("_m_hit", F.lit(False))).drop("_m_id", "_m_hit")
 
 
-def orphan_reference_report(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Per reference: child rows, rows whose id is NULL, rows whose id matches no parent."""
+def orphan_reference_report(sources: Mapping[str, DataFrame],
+                            parent_rows: Mapping[str, int] | None = None) -> DataFrame:
+    """Per reference: child rows, rows whose id is NULL, rows whose id matches no parent.
+
+    ``parent_rows`` (rows per parent table) lets small parents be broadcast.
+    """
+    parent_rows = parent_rows or {}
     frames = []
     for child, ccol, parent, pcol in SOURCE_REFERENCES:
         rows = with_membership(sources[child].select(ccol), ccol,
-                               sources[parent].select(pcol), "_found")
+                               sources[parent].select(pcol), "_found", parent_rows.get(parent))
         frames.append(rows.agg(
             F.lit(f"{child}.{ccol}>{parent}.{pcol}").alias("relation"),
             F.count(F.lit(1)).cast("long").alias("child_rows"),
@@ -124,15 +129,21 @@ def _metric(df: DataFrame, dimension: str, metric: str) -> DataFrame:
                   F.count(F.lit(1)).cast("long").alias("value"))
 
 
-def dimension_integrity(dims: Mapping[str, DataFrame], fact: DataFrame) -> DataFrame:
-    """Per dimension: rows, repeated keys, repeated ids, and fact rows whose key is missing."""
+def dimension_integrity(dims: Mapping[str, DataFrame], fact: DataFrame,
+                        rows: Mapping[str, int] | None = None) -> DataFrame:
+    """Per dimension: rows, repeated keys, repeated ids, and fact rows whose key is missing.
+
+    ``rows`` (rows per dimension) lets small dimensions be broadcast in the key check.
+    """
+    rows = rows or {}
     parts = []
     for name, key, ident in DIMENSION_KEYS:
         dim = dims[name]
         parts.append(_metric(dim, name, "row_count"))
         parts.append(_metric(duplicate_keys(dim.select(key), [key]), name, "duplicate_keys"))
         parts.append(_metric(duplicate_keys(dim.select(ident), [ident]), name, "duplicate_ids"))
-        missing = with_membership(fact.select(key), key, dim.select(key), "_found").where(
+        missing = with_membership(fact.select(key), key, dim.select(key), "_found",
+                                  rows.get(name)).where(
             ~F.col("_found"))
         parts.append(_metric(missing, name, "unresolved_fact_rows"))
     metrics = ["row_count", "duplicate_keys", "duplicate_ids", "unresolved_fact_rows"]
