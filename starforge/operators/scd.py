@@ -8,9 +8,10 @@ outer join between the current dimension and the staged batch, keyed on the natu
                             surrogate key and other columns kept
 * id only in the target  -> kept unchanged (nothing is deleted, no history is kept)
 
-A batch that holds an id twice is an error. The check is part of the same plan: the
-batch is grouped by id (which the join needs anyway, so it costs no extra shuffle) and a
-group of more than one row raises, so the write fails and the old table stays current.
+A batch that holds an id twice is an error. The check is part of the same plan: rows
+are counted per id and joined back on the id (which the upsert's join is keyed on
+anyway), and a count above one raises, so the write fails and the old table stays
+current.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 from starforge.session import checkpoint_root
 
 # New members per bucket when numbering surrogate keys; each bucket is sorted in one task.
-ROWS_PER_KEY_BUCKET = 4_000_000
+ROWS_PER_KEY_BUCKET = 1_000_000
 # Upper bound on buckets, which bounds the offsets table that is broadcast.
 MAX_KEY_BUCKETS = 4_096
 
@@ -36,15 +37,18 @@ def duplicate_keys(source: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _single_row_per_key(source: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """One row per key plus a ``_present`` flag; raises inside the plan on a repeated key."""
+    """The batch plus a ``_present`` flag; raises inside the plan on a repeated key.
+
+    Rows per key are counted with a hash aggregation (fixed-width buffers, map-side
+    combining) and joined back on the key, which the upsert's join needs anyway.
+    """
     key_text = F.concat_ws(",", *[F.col(k).cast("string") for k in keys])
-    grouped = source.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in cols])
+    counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     present = F.when(
         F.col("_n") > 1,
         F.raise_error(F.concat(F.lit("duplicate key in upsert batch: "), key_text)),
     ).otherwise(F.lit(True))
-    return grouped.select(*keys, *cols, present.alias("_present"))
+    return source.join(counts, keys).select(*keys, *cols, present.alias("_present"))
 
 
 def assign_surrogate_keys(rows: DataFrame, id_col: str, key_col: str, start: int,
