@@ -9,6 +9,7 @@ broadcast join of their own so that no single task receives them all.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -90,13 +91,20 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
 def hot_ids(facts: DataFrame, col: str, min_share: float = HOT_KEY_MIN_SHARE) -> list:
     """Ids that occur on at least ``min_share`` of the rows (at most 1/min_share ids).
 
-    One aggregation with map-side combining; only the few qualifying ids reach the driver.
+    One aggregation with map-side combining feeds both the total row count and the
+    ``ceil(1/min_share)`` most frequent ids (Spark reuses the aggregation's shuffle for
+    both halves of the union), so the facts are read once and at most that many ids
+    reach the driver.
     """
-    counted = facts.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    total = facts.count()
-    if total == 0:
-        return []
-    return [r[0] for r in counted.where(F.col("n") >= F.lit(min_share * total)).collect()]
+    counted = facts.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    most = math.ceil(1 / min_share)
+    top = (counted.where(F.col(col).isNotNull()).orderBy(F.col("_n").desc()).limit(most)
+           .select(F.col(col).alias("_id"), "_n", F.lit(False).alias("_total")))
+    total = counted.agg(F.lit(None).cast(facts.schema[col].dataType).alias("_id"),
+                        F.sum("_n").alias("_n"), F.lit(True).alias("_total"))
+    rows = top.unionByName(total).collect()
+    n = next((r["_n"] for r in rows if r["_total"]), None) or 0
+    return [r["_id"] for r in rows if not r["_total"] and r["_n"] >= min_share * n]
 
 
 def lookup_key(facts: DataFrame, dim: DataFrame, fact_col: str | Column, dim_col: str,
