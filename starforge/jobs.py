@@ -17,7 +17,9 @@ from starforge.operators.dedup import latest_per_key, one_row_per_key
 from starforge.operators.sketches import heavy_hitters
 from starforge.plans import checks, extract, incremental, reports
 from starforge.plans import dimensions as dims
-from starforge.plans.facts import Dimensions, load_fact_sales as build_fact, load_fact_sales_lean as build_fact_lean
+from starforge.plans.facts import Dimensions
+from starforge.plans.facts import load_fact_sales as build_fact
+from starforge.plans.facts import load_fact_sales_lean as build_fact_lean
 from starforge.plans.loads import (
     FULL,
     LEAN,
