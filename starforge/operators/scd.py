@@ -96,17 +96,25 @@ def assign_surrogate_keys(rows: DataFrame, id_col: str, key_col: str, start: int
 
 
 def scd1_upsert(target: DataFrame, source: DataFrame, keys: list[str], surrogate_key: str,
-                update_cols: list[str], stats: dict | None = None) -> DataFrame:
+                update_cols: list[str], stats: dict | None = None,
+                small_batch: bool = False, key_floor: int = 0) -> DataFrame:
     """Type 1 upsert of ``source`` into ``target``; returns the next state of the target.
 
     ``target`` holds ``surrogate_key``, ``keys``, ``update_cols`` and possibly more columns,
-    which are kept. New members are numbered after the highest existing surrogate key.
-    The target and the batch are joined once; one pass over the joined rows finds that
-    key, the number of new members and the size of the result. ``stats``, when given,
-    receives ``rows`` and ``inserted``. Needs the session's checkpoint folder to be set.
+    which are kept. New members are numbered after the highest existing surrogate key
+    (and after ``key_floor``). The target and the batch are joined once; one pass over the
+    joined rows finds that key, the number of new members and the size of the result.
+    ``stats``, when given, receives ``rows`` and ``inserted``. Needs the session's
+    checkpoint folder to be set.
+
+    With ``small_batch`` (a micro-batch much smaller than the target), only the members
+    the batch touches are joined: the batch's ids split the target with a semi and an
+    anti join, which Spark can broadcast, so the bulk of the target is not shuffled.
     """
     if len(keys) != 1:
         raise ValueError("scd1_upsert expects one natural key column")
+    if small_batch:
+        return _upsert_touched(target, source, keys, surrogate_key, update_cols, stats)
     key = keys[0]
     other = [c for c in target.columns if c not in keys and c != surrogate_key
              and c not in update_cols]
@@ -128,7 +136,7 @@ def scd1_upsert(target: DataFrame, source: DataFrame, keys: list[str], surrogate
     summary = merged.agg(F.max(surrogate_key).alias("top"),
                          F.count_if(F.col(surrogate_key).isNull()).alias("new"),
                          F.count(F.lit(1)).alias("rows")).first()
-    start = summary["top"] or 0
+    start = max(summary["top"] or 0, key_floor)
     if stats is not None:
         stats.update(rows=summary["rows"], inserted=summary["new"])
     known = merged.where(F.col(surrogate_key).isNotNull())
@@ -137,6 +145,20 @@ def scd1_upsert(target: DataFrame, source: DataFrame, keys: list[str], surrogate
     return known.unionByName(new).select(*target.columns)
 
 
+def _upsert_touched(target: DataFrame, source: DataFrame, keys: list[str], surrogate_key: str,
+                    update_cols: list[str], stats: dict | None) -> DataFrame:
+    ids = source.select(*keys).distinct()
+    floor = target.agg(F.max(surrogate_key)).first()[0] or 0
+    untouched = target.join(ids, keys, "left_anti")
+    touched = target.join(ids, keys, "left_semi")
+    inner: dict = {}
+    upserted = scd1_upsert(touched, source, keys, surrogate_key, update_cols, inner,
+                           key_floor=floor)
+    if stats is not None:
+        stats.update(rows=None, inserted=inner.get("inserted"))
+    return untouched.unionByName(upserted)
+
+
 def insert_if_absent(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Add the source rows whose keys the target lacks; never change a target row."""
     fresh = source.dropDuplicates(keys).join(target.select(*keys), keys, "left_anti")

@@ -19,11 +19,12 @@ def product_source(product_raw: DataFrame) -> DataFrame:
     return product_raw.select("productid", "productname", "productnumber", "listprice")
 
 
-def load_dim_product(dim: DataFrame, product_raw: DataFrame, stats: dict | None = None) -> DataFrame:
+def load_dim_product(dim: DataFrame, product_raw: DataFrame, stats: dict | None = None,
+                     small_batch: bool = False) -> DataFrame:
     """Upsert name, number and list price on ``productid``; category names are not kept."""
     nxt = scd1_upsert(conform(dim, WAREHOUSE["dimproduct"]), product_source(product_raw),
                       ["productid"], "productkey", ["productname", "productnumber", "listprice"],
-                      stats)
+                      stats, small_batch=small_batch)
     return conform(nxt, WAREHOUSE["dimproduct"])
 
 
@@ -38,7 +39,7 @@ def customer_source(customer_raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def load_dim_customer(dim: DataFrame, customer_raw: DataFrame, strict: bool = False,
-                      stats: dict | None = None) -> DataFrame:
+                      stats: dict | None = None, small_batch: bool = False) -> DataFrame:
     """Upsert full name and territory on the cleaned ``customerid``.
 
     Several staged customers whose ids clean to the same value (two missing ids both
@@ -47,7 +48,8 @@ def load_dim_customer(dim: DataFrame, customer_raw: DataFrame, strict: bool = Fa
     dim = dim.withColumn("customerid", checked_int("customerid"))
     nxt = scd1_upsert(conform(dim, WAREHOUSE["dimcustomer"]),
                       customer_source(customer_raw, strict),
-                      ["customerid"], "customerkey", ["fullname", "territoryid"], stats)
+                      ["customerid"], "customerkey", ["fullname", "territoryid"], stats,
+                      small_batch=small_batch)
     return conform(nxt, WAREHOUSE["dimcustomer"])
 
 

@@ -40,7 +40,8 @@ def product_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     sub, cat = src["product_subcategory"], src["product_category"]
 
     def apply(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return dims.load_dim_product(current, extract.extract_product(batch, sub, cat))
+        return dims.load_dim_product(current, extract.extract_product(batch, sub, cat),
+                                     small_batch=True)
 
     loads.start_dimension_upsert(_stream(spark, src, "product"), wh, "dimproduct", apply,
                                  src["prior_dim_product"]).awaitTermination()
@@ -54,7 +55,8 @@ def customer_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     person = src["person"]
 
     def apply(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return dims.load_dim_customer(current, extract.extract_customer(batch, person))
+        return dims.load_dim_customer(current, extract.extract_customer(batch, person),
+                                      small_batch=True)
 
     loads.start_dimension_upsert(_stream(spark, src, "sales_customer"), wh, "dimcustomer", apply,
                                  src["prior_dim_customer"]).awaitTermination()

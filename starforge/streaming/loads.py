@@ -4,7 +4,9 @@
   headers, resolve against the dimensions and are appended to the fact through Spark's
   file sink, whose commit log makes every micro-batch land exactly once across restarts.
 * ``start_dimension_upsert``: source rows arrive as a stream; each micro-batch is
-  staged and upserted into a dimension, written as a new all-or-nothing version. An
+  staged and upserted into a dimension, written as a new all-or-nothing version. Only
+  the members a batch touches are joined (the batch's ids split the dimension with
+  broadcastable semi and anti joins), so the dimension is rewritten but not shuffled. An
   upsert applied twice gives the same table, so a batch replayed after a restart does
   no harm.
 * ``start_latest_revision``: order headers arrive as a stream; each micro-batch is

@@ -24,8 +24,8 @@ def model_upsert(target: list[tuple], source: list[tuple]) -> dict:
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(target_ids=st.sets(ids, max_size=8), source=st.dictionaries(ids, names, max_size=8),
-       data=st.data())
-def test_upsert_matches_model(spark, target_ids, source, data):
+       small_batch=st.booleans(), data=st.data())
+def test_upsert_matches_model(spark, target_ids, source, small_batch, data):
     keys = data.draw(st.lists(st.integers(1, 10**6), min_size=len(target_ids),
                               max_size=len(target_ids), unique=True))
     target = [(k, i, data.draw(names)) for k, i in zip(keys, sorted(target_ids))]
@@ -33,7 +33,7 @@ def test_upsert_matches_model(spark, target_ids, source, data):
     t_df = spark.createDataFrame(target, "k long, id long, name string")
     s_df = spark.createDataFrame(src_rows, "id long, name string")
     got = {r["id"]: (r["k"], r["name"]) for r in
-           scd.scd1_upsert(t_df, s_df, ["id"], "k", ["name"]).collect()}
+           scd.scd1_upsert(t_df, s_df, ["id"], "k", ["name"], small_batch=small_batch).collect()}
     assert got == model_upsert(target, src_rows)
 
 

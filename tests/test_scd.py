@@ -93,3 +93,10 @@ def test_duplicate_keys_lists_repeats(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "id long")
     got = {tuple(r) for r in scd.duplicate_keys(df, ["id"]).collect()}
     assert got == {(1, 2), (None, 2)}
+
+
+def test_small_batch_upsert_numbers_after_untouched_keys(spark):
+    target = spark.createDataFrame([(1, 5, "a"), (100, 9, "z")], DIM)
+    source = spark.createDataFrame([(5, "b"), (7, "n")], SRC)
+    out = scd.scd1_upsert(target, source, ["id"], "k", ["name"], small_batch=True)
+    assert rows(out, "k", "id", "name") == [(1, 5, "b"), (100, 9, "z"), (101, 7, "n")]
