@@ -199,3 +199,20 @@ def run_star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
     if stop_after == FACT_STEP:
         raise LoadStopped(f"load stopped after {FACT_STEP}")
     return result
+
+
+def star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
+              prior: Mapping[str, DataFrame] | None = None, refresh_dates: bool = True,
+              parallelism: int = 4) -> LoadResult:
+    """The default load; ``refresh_dates=False`` skips the date extract and date load."""
+    return run_star_load(sources, wh, prior, FULL if refresh_dates else SCRIPT,
+                         parallelism=parallelism)
+
+
+def star_load_lean(sources: Mapping[str, DataFrame], wh: Warehouse,
+                   prior: Mapping[str, DataFrame] | None, dimdate: DataFrame,
+                   parallelism: int = 4) -> LoadResult:
+    """The second load variant against a date dimension the caller supplies."""
+    start = dict(prior or {})
+    start["dimdate"] = dimdate
+    return run_star_load(sources, wh, start, LEAN, parallelism=parallelism)
