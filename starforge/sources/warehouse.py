@@ -2,9 +2,11 @@
 
 Parquet folders have no transactions: overwriting a path that the plan also reads
 destroys the data, and a write that fails part-way leaves a broken table. Here every
-write goes to a new numbered version folder, and readers take the highest version that
-carries Spark's ``_SUCCESS`` marker. A failed or stopped write leaves no marker, so
-readers keep seeing the previous complete version. This assumes one writer per table.
+write goes to a new numbered version folder, and only after Spark's write job has
+committed is a ``_COMMITTED`` marker created in it (a single-file create, atomic on
+HDFS, local disks and object stores). Readers take the highest version with the marker,
+so a failed or stopped write is never seen and the previous complete version stays
+current. This assumes one writer per table.
 
 Paths go through Hadoop's FileSystem, so the same code works on local disk, HDFS or
 object stores.
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{8})$")
-SUCCESS = "_SUCCESS"
+COMMITTED = "_COMMITTED"
 
 
 class Warehouse:
@@ -44,7 +46,7 @@ class Warehouse:
         for status in self._fs.listStatus(path):
             m = _VERSION.match(status.getPath().getName())
             if m and status.isDirectory():
-                done = self._fs.exists(self._Path(status.getPath(), SUCCESS))
+                done = self._fs.exists(self._Path(status.getPath(), COMMITTED))
                 out.append((int(m.group(1)), done))
         return sorted(out)
 
@@ -75,7 +77,9 @@ class Warehouse:
         """Write ``df`` as a new version; it becomes visible only once complete."""
         versions = self._versions(table)
         version = (versions[-1][0] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(self.version_path(table, version))
+        path = self.version_path(table, version)
+        df.write.mode("errorifexists").parquet(path)
+        self._fs.create(self._Path(path, COMMITTED), False).close()
         return version
 
     def row_count(self, table: str) -> int:

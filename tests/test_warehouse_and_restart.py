@@ -141,3 +141,13 @@ def test_load_wrappers_match_reference(spark, sf0001, tmp_path):
     prior = prior_state(src, ["prior_dim_product", "prior_dim_customer", "prior_dim_territory"])
     lean = star_load_lean(src, Warehouse(spark, str(tmp_path / "b")), prior, src["prior_dim_date"])
     assert_same(lean.fact, con, reference_sql("star_load_lean_fact"))
+
+
+def test_version_without_commit_marker_is_ignored(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.write("t", spark.createDataFrame([(1,)], "id long"))
+    # A writer that stopped after Spark's job but before marking the version committed.
+    spark.createDataFrame([(2,)], "id long").write.parquet(wh.version_path("t", 2))
+    assert as_set(wh.read("t")) == [(1,)]
+    assert wh.write("t", spark.createDataFrame([(3,)], "id long")) == 3
+    assert as_set(wh.read("t")) == [(3,)]
