@@ -1,6 +1,6 @@
 {reloaded_star}
 SELECT dd.calendar_year, dd.month_number_of_year, dt.territoryid, dt.territoryname,
-       COUNT(*) AS lines, SUM(f.orderqty) AS total_orderqty, SUM(f.linetotal) AS total_linetotal
+       COUNT(*) AS lines, CAST(SUM(f.orderqty) AS BIGINT) AS total_orderqty, SUM(f.linetotal) AS total_linetotal
 FROM factsales f
 JOIN dimdate dd ON f.datekey = dd.datekey
 JOIN dimsalesterritory dt ON f.territorykey = dt.territorykey
