@@ -10,7 +10,8 @@
   upsert applied twice gives the same table, so a batch replayed after a restart does
   no harm.
 * ``start_latest_revision``: order headers arrive as a stream; each micro-batch is
-  merged into the current-order table, a higher revision replacing a lower one.
+  merged into the current-order table, a higher revision replacing a lower one. As with
+  the upserts, only the rows of the batch's orders are merged.
 * ``start_daily_totals``: a stateful streaming aggregation of line counts, quantities
   and totals per order date; changed days are merged into the output table after each
   micro-batch. There is no watermark, so a line arriving long after its order date
@@ -104,7 +105,14 @@ def start_latest_revision(headers: DataFrame, wh: Warehouse, table: str = "order
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = latest_per_key(batch, key, version_col)
         if wh.exists(table):
-            incoming = latest_per_key(wh.read(table).unionByName(incoming), key, version_col)
+            # Only the kept rows of the batch's keys take part in the merge; the batch's
+            # key list splits the table with semi and anti joins that Spark can broadcast.
+            current = wh.read(table)
+            keys = incoming.select(key)
+            untouched = current.join(keys, key, "left_anti")
+            touched = current.join(keys, key, "left_semi")
+            incoming = untouched.unionByName(
+                latest_per_key(touched.unionByName(incoming), key, version_col))
         wh.write(table, incoming)
 
     writer = (headers.writeStream.foreachBatch(merge)
