@@ -50,6 +50,10 @@ class Warehouse:
                 out.append((int(m.group(1)), done))
         return sorted(out)
 
+    def committed_versions(self, table: str) -> list[int]:
+        """Committed versions of ``table``, oldest first; earlier versions stay readable."""
+        return [v for v, ok in self._versions(table) if ok]
+
     def current_version(self, table: str) -> int | None:
         done = [v for v, ok in self._versions(table) if ok]
         return done[-1] if done else None
@@ -61,9 +65,13 @@ class Warehouse:
         return f"{self.table_path(table)}/v{version:08d}"
 
     # -- read / write ----------------------------------------------------------------
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """The latest complete version; an empty frame of ``schema`` if there is none."""
-        version = self.current_version(table)
+    def read(self, table: str, schema: StructType | None = None,
+             version: int | None = None) -> DataFrame:
+        """The latest committed version, or the given committed ``version``; an empty frame
+        of ``schema`` if the table has none."""
+        if version is not None and version not in self.committed_versions(table):
+            raise FileNotFoundError(f"table {table!r} has no committed version {version}")
+        version = version if version is not None else self.current_version(table)
         if version is None:
             if schema is None:
                 raise FileNotFoundError(f"table {table!r} has no complete version in {self.root}")

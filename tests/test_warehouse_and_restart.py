@@ -151,3 +151,13 @@ def test_version_without_commit_marker_is_ignored(spark, scratch):
     assert as_set(wh.read("t")) == [(1,)]
     assert wh.write("t", spark.createDataFrame([(3,)], "id long")) == 3
     assert as_set(wh.read("t")) == [(3,)]
+
+
+def test_earlier_committed_versions_stay_readable(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.write("t", spark.createDataFrame([(1,)], "id long"))
+    wh.write("t", spark.createDataFrame([(2,)], "id long"))
+    assert wh.committed_versions("t") == [1, 2]
+    assert as_set(wh.read("t", version=1)) == [(1,)]
+    with pytest.raises(FileNotFoundError):
+        wh.read("t", version=5)
