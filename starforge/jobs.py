@@ -82,42 +82,49 @@ def _star_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
 
 # -- extracts -----------------------------------------------------------------------
 def extract_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage products with subcategory and category names ('UNKNOWN' when missing)."""
     s = sources(spark, sf_dir)
     return _write_and_read(spark, "extract_product", "product_raw", extract.extract_product(
         s["product"], s["product_subcategory"], s["product_category"]))
 
 
 def extract_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage customers that have a person, names and territory defaulted."""
     s = sources(spark, sf_dir)
     return _write_and_read(spark, "extract_customer", "customer_raw",
                            extract.extract_customer(s["sales_customer"], s["person"]))
 
 
 def extract_customer_nullable(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage customers that have a person, NULLs kept."""
     s = sources(spark, sf_dir)
     return _write_and_read(spark, "extract_customer_nullable", "customer_raw",
                            extract.extract_customer_nullable(s["sales_customer"], s["person"]))
 
 
 def extract_territory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage territories, NULL name or code labelled 'UNKNOWN'."""
     s = sources(spark, sf_dir)
     return _write_and_read(spark, "extract_territory", "territory_raw",
                            extract.extract_territory(s["sales_territory"]))
 
 
 def extract_territory_nullable(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage territories, NULLs kept."""
     s = sources(spark, sf_dir)
     return _write_and_read(spark, "extract_territory_nullable", "territory_raw",
                            extract.extract_territory_nullable(s["sales_territory"]))
 
 
 def extract_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage every (header, line) pair of equal order id."""
     s = sources(spark, sf_dir)
     return _write_and_read(spark, "extract_sales", "sales_raw",
                            extract.extract_sales(s["order_header"], s["order_detail"]))
 
 
 def extract_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage each calendar date that has an order, with its parts."""
     s = sources(spark, sf_dir)
     return _write_and_read(spark, "extract_date", "date_raw", extract.extract_date(s["order_header"]))
 
@@ -147,6 +154,7 @@ def _dimension_job(spark, label, table, build) -> DataFrame:
 
 
 def load_dim_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upsert staged products into the prior product dimension."""
     s = sources(spark, sf_dir)
     staged = extract.extract_product(s["product"], s["product_subcategory"], s["product_category"])
     return _dimension_job(spark, "load_dim_product", "dimproduct",
@@ -154,6 +162,7 @@ def load_dim_product(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_dim_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upsert cleaned staged customers into the prior customer dimension."""
     s = sources(spark, sf_dir)
     staged = extract.extract_customer(s["sales_customer"], s["person"])
     return _dimension_job(spark, "load_dim_customer", "dimcustomer",
@@ -161,6 +170,7 @@ def load_dim_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_dim_customer_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customer upsert with NULL-keeping staging and strict full names."""
     s = sources(spark, sf_dir)
     staged = extract.extract_customer_nullable(s["sales_customer"], s["person"])
     return _dimension_job(spark, "load_dim_customer_strict", "dimcustomer",
@@ -168,6 +178,7 @@ def load_dim_customer_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_dim_territory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upsert staged territories into the prior territory dimension."""
     s = sources(spark, sf_dir)
     staged = extract.extract_territory(s["sales_territory"])
     return _dimension_job(spark, "load_dim_territory", "dimsalesterritory",
@@ -175,6 +186,7 @@ def load_dim_territory(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_dim_territory_nullable(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Territory upsert in which staged NULLs overwrite."""
     s = sources(spark, sf_dir)
     staged = extract.extract_territory_nullable(s["sales_territory"])
     return _dimension_job(spark, "load_dim_territory_nullable", "dimsalesterritory",
@@ -182,6 +194,7 @@ def load_dim_territory_nullable(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add unseen order dates to the prior date dimension."""
     s = sources(spark, sf_dir)
     staged = extract.extract_date(s["order_header"])
     return _dimension_job(spark, "load_dim_date", "dimdate",
@@ -200,10 +213,12 @@ def _fact_job(spark, sf_dir, label, build) -> DataFrame:
 
 
 def load_fact_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rebuild the nine-column fact against the prior dimensions."""
     return _fact_job(spark, sf_dir, "load_fact_sales", build_fact)
 
 
 def load_fact_sales_lean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rebuild the seven-column fact against the prior dimensions."""
     return _fact_job(spark, sf_dir, "load_fact_sales_lean", build_fact_lean)
 
 
@@ -253,11 +268,13 @@ def star_load_restart(spark: SparkSession, sf_dir: str, stop_after: str = "dimcu
 
 # -- reports over the reloaded star ------------------------------------------------------
 def sales_by_month_territory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines, quantity and revenue per month and order territory."""
     t = _star_tables(spark, sf_dir)
     return reports.sales_by_month_territory(t["factsales"], t["dimdate"], t["dimsalesterritory"])
 
 
 def top_products_by_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten products with the highest revenue in each year."""
     t = _star_tables(spark, sf_dir)
     return reports.top_products_by_revenue(
         t["factsales"], t["dimdate"], t["dimproduct"],
@@ -265,21 +282,25 @@ def top_products_by_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def distinct_customers_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct customers per order territory and year."""
     t = _star_tables(spark, sf_dir)
     return reports.distinct_customers_approx(t["factsales"], t["dimdate"], t["dimsalesterritory"])
 
 
 def linetotal_quantiles_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line totals per category."""
     t = _star_tables(spark, sf_dir)
     return reports.linetotal_quantiles_by_category(t["factsales"], t["dimproduct"], t["product_raw"])
 
 
 def category_sales_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revenue by category and subcategory with subtotals and a grand total."""
     t = _star_tables(spark, sf_dir)
     return reports.category_sales_rollup(t["factsales"], t["dimproduct"], t["product_raw"])
 
 
 def customer_sales_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders, lines, revenue and first and last order dates per customer."""
     t = _star_tables(spark, sf_dir)
     return reports.customer_sales_summary(
         t["factsales"], t["dimcustomer"], t["dimdate"],
@@ -287,36 +308,43 @@ def customer_sales_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def frequent_products_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Products on at least 1% of all order lines, with their line counts."""
     detail = sources(spark, sf_dir)["order_detail"]
     return heavy_hitters(detail.select("productid"), "productid", FREQUENT_PRODUCT_SHARE)
 
 
 # -- checks --------------------------------------------------------------------------
 def upsert_change_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Members each dimension upsert inserts, changes, keeps and retains."""
     src = sources(spark, sf_dir)
     return checks.upsert_change_summary(prior_state(src), staged_extracts(src, FULL))
 
 
 def staged_key_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keys held by more than one row of a staging batch."""
     return checks.staged_key_conflicts(staged_extracts(sources(spark, sf_dir), FULL))
 
 
 def dimension_integrity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repeated keys or ids per dimension and fact keys that resolve to nothing."""
     t = _star_tables(spark, sf_dir)
     return checks.dimension_integrity(t, t["factsales"], reloaded_star(spark, sf_dir).rows)
 
 
 def fact_load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged versus loaded lines, quantities and line totals."""
     t = _star_tables(spark, sf_dir)
     return checks.fact_load_reconciliation(t["sales_raw"], t["factsales"])
 
 
 def fact_dropped_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every staged line the reload leaves out of the fact, with the reason."""
     t = _star_tables(spark, sf_dir)
     return checks.fact_drop_reasons(t["sales_raw"], t, reloaded_star(spark, sf_dir).rows)
 
 
 def orphan_reference_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """NULL and dangling ids per reference between source tables."""
     src = sources(spark, sf_dir)
     parents = {parent for _, _, parent, _ in checks.SOURCE_REFERENCES}
     return checks.orphan_reference_report(src, count_rows({p: src[p] for p in parents}))
@@ -324,10 +352,12 @@ def orphan_reference_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # -- order cleanup and incremental extract ---------------------------------------------------
 def order_header_current(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One current row per order: the highest revision."""
     return latest_per_key(sources(spark, sf_dir)["order_header"], "salesorderid", "revisionnumber")
 
 
 def order_lines_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per order line id."""
     return one_row_per_key(sources(spark, sf_dir)["order_detail"], "salesorderdetailid")
 
 
