@@ -51,6 +51,19 @@ def _single_row_per_key(source: DataFrame, keys: list[str], cols: list[str]) ->
     return source.join(counts, keys).select(*keys, *cols, present.alias("_present"))
 
 
+def _count_at_or_below(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are at or below ``value``, as a balanced tree of
+    comparisons (log2 of the number of bounds per row). The result never decreases as
+    the value grows."""
+    def between(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value < F.lit(bounds[mid]), between(lo, mid)).otherwise(between(mid + 1, hi))
+
+    return between(0, len(bounds))
+
+
 def assign_surrogate_keys(rows: DataFrame, id_col: str, key_col: str, start: int,
                           rows_per_bucket: int = ROWS_PER_KEY_BUCKET,
                           count: int | None = None) -> DataFrame:
@@ -80,9 +93,7 @@ def assign_surrogate_keys(rows: DataFrame, id_col: str, key_col: str, start: int
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = rows.agg(F.percentile_approx(ident, fractions, 10_000).alias("b")).first()["b"]
     bounds = sorted(set(int(b) for b in bounds))
-    # Number of boundaries at or below the id: never decreases as the id grows.
-    bucket: Column = F.size(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]),
-                                     lambda b: b <= ident))
+    bucket = _count_at_or_below(ident, bounds)
     tagged = rows.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

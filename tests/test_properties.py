@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -45,3 +47,13 @@ def test_numbering_is_global_order(spark, values, per_bucket, start):
     out = scd.assign_surrogate_keys(df, "id", "k", start, rows_per_bucket=per_bucket)
     got = sorted((r["id"], r["k"]) for r in out.collect())
     assert got == [(v, start + n + 1) for n, v in enumerate(sorted(values))]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(bounds=st.sets(st.integers(-1000, 1000), max_size=40),
+       values=st.lists(st.integers(-1100, 1100), min_size=1, max_size=50))
+def test_bucket_tree_counts_bounds(spark, bounds, values):
+    ordered = sorted(bounds)
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = [r[0] for r in df.select(scd._count_at_or_below(df["v"], ordered)).collect()]
+    assert got == [bisect.bisect_right(ordered, v) for v in values]
