@@ -26,6 +26,8 @@ from starforge.session import checkpoint_root
 
 # New members per bucket when numbering surrogate keys; each bucket is sorted in one task.
 ROWS_PER_KEY_BUCKET = 1_000_000
+# Below this many new members per bucket, splitting further to use more cores is not worth it.
+MIN_ROWS_PER_KEY_BUCKET = 50_000
 # Upper bound on buckets, which bounds the offsets table that is broadcast.
 MAX_KEY_BUCKETS = 4_096
 
@@ -84,10 +86,13 @@ def assign_surrogate_keys(rows: DataFrame, id_col: str, key_col: str, start: int
     n = rows.select(id_col).count() if count is None else count
     if n == 0:
         return rows.withColumn(key_col, F.lit(None).cast("long"))
-    buckets = min(MAX_KEY_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # A few buckets per core, so hashing buckets onto tasks still keeps every core busy.
+    spread = min(4 * cores, math.ceil(n / min(MIN_ROWS_PER_KEY_BUCKET, rows_per_bucket)))
+    buckets = min(MAX_KEY_BUCKETS, max(1, math.ceil(n / rows_per_bucket), spread))
     ident = F.col(id_col).cast("long")
     if buckets == 1:
-        # At most rows_per_bucket new members: one sorted task numbers them all.
+        # Few new members: one sorted task numbers them all.
         return rows.withColumn(key_col, (F.lit(start) + F.row_number().over(
             Window.orderBy(ident))).cast("long"))
     fractions = [i / buckets for i in range(1, buckets)]
