@@ -44,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--variant", choices=VARIANTS, default="full")
     load.add_argument("--seed-from-prior", action="store_true",
                       help="start missing dimensions from the prior_dim_* source tables")
+    load.add_argument("--parallelism", type=int, default=4,
+                      help="independent steps of a phase run as this many concurrent jobs")
     load.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     job = sub.add_parser("job", help="run one named job and print its first rows")
     job.add_argument("name")
@@ -76,7 +78,8 @@ def main(argv: list[str] | None = None) -> int:
         src = ParquetSources(spark, args.sources)
         options = {"full": FULL, "script": SCRIPT, "lean": LEAN}[args.variant]
         prior = prior_state(src) if args.seed_from_prior else None
-        result = run_star_load(src, Warehouse(spark, args.warehouse), prior=prior, options=options)
+        result = run_star_load(src, Warehouse(spark, args.warehouse), prior=prior, options=options,
+                               parallelism=args.parallelism)
         for table, version in result.versions.items():
             print(f"{table}: version {version}")
         return 0

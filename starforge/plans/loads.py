@@ -115,6 +115,19 @@ class StepsFailed(RuntimeError):
         self.errors = errors
 
 
+def _in_pool(name: str, step: Callable[[], int]) -> int:
+    """Run ``step`` with its jobs in a scheduler pool of its own, so that under the FAIR
+    scheduler concurrent steps share the cluster evenly."""
+    from pyspark import SparkContext
+
+    sc = SparkContext.getOrCreate()
+    sc.setLocalProperty("spark.scheduler.pool", name)
+    try:
+        return step()
+    finally:
+        sc.setLocalProperty("spark.scheduler.pool", None)
+
+
 def run_phase(steps: Mapping[str, Callable[[], int]], parallelism: int = 4,
               stop_after: str | None = None) -> dict[str, int]:
     """Run independent steps, each writing one table, as concurrent Spark jobs.
@@ -133,7 +146,7 @@ def run_phase(steps: Mapping[str, Callable[[], int]], parallelism: int = 4,
         return results
     errors: dict[str, BaseException] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {pool.submit(step): name for name, step in steps.items()}
+        futures = {pool.submit(_in_pool, name, step): name for name, step in steps.items()}
         for future in as_completed(futures):
             try:
                 results[futures[future]] = future.result()
