@@ -427,3 +427,10 @@ def late_line_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     h = s["order_header"].select("salesorderid", "orderdate")
     d = s["order_detail"].select("salesorderid", "linetotal", "modifieddate")
     return checks.late_line_arrivals(h.join(d, "salesorderid"))
+
+
+def product_overwrites(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Products whose name, number or list price the reload overwrites, before and after."""
+    s = sources(spark, sf_dir)
+    staged = extract.extract_product(s["product"], s["product_subcategory"], s["product_category"])
+    return checks.product_overwrites(s["prior_dim_product"], staged)

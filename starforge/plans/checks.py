@@ -240,3 +240,21 @@ def late_line_arrivals(sales_lines: DataFrame, late_after_days: int = LATE_AFTER
         F.coalesce(F.sum(F.when(F.col("_late"), F.col("linetotal"))), F.lit(0)).cast(AMOUNT)
          .alias("late_linetotal"),
         F.max(F.when(F.col("_late"), F.col("_delay"))).cast("int").alias("max_delay_days"))
+
+
+def product_overwrites(prior: DataFrame, product_raw: DataFrame) -> DataFrame:
+    """Products whose name, number or list price the next Type 1 upsert overwrites, with
+    the value before and after. A Type 1 dimension keeps no history, so this is the record
+    of what a load replaces. NULL equals NULL; text is compared exactly."""
+    t = prior.select("productid", "productkey", F.col("productname").alias("old_productname"),
+                     F.col("productnumber").alias("old_productnumber"),
+                     F.col("listprice").alias("old_listprice"))
+    s = product_raw.select("productid", F.col("productname").alias("new_productname"),
+                           F.col("productnumber").alias("new_productnumber"),
+                           F.col("listprice").alias("new_listprice"))
+    same = (F.col("old_productname").eqNullSafe(F.col("new_productname"))
+            & F.col("old_productnumber").eqNullSafe(F.col("new_productnumber"))
+            & F.col("old_listprice").eqNullSafe(F.col("new_listprice")))
+    return (t.join(s, "productid").where(~same)
+            .select("productid", "productkey", "old_productname", "new_productname",
+                    "old_productnumber", "new_productnumber", "old_listprice", "new_listprice"))

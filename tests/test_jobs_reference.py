@@ -47,6 +47,7 @@ CASES = {
     jobs.fact_drop_summary: "fact_drop_summary",
     jobs.customer_territory_mismatch: "customer_territory_mismatch",
     jobs.late_line_arrivals: "late_line_arrivals",
+    jobs.product_overwrites: "product_overwrites",
     jobs.orphan_reference_report: "orphan_reference_report",
     jobs.order_header_current: "order_header_current",
     jobs.order_lines_dedup: "order_lines_dedup",
