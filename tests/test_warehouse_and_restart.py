@@ -161,3 +161,11 @@ def test_earlier_committed_versions_stay_readable(spark, scratch):
     assert as_set(wh.read("t", version=1)) == [(1,)]
     with pytest.raises(FileNotFoundError):
         wh.read("t", version=5)
+
+
+def test_empty_write_empties_the_table(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.write("sales_raw", spark.createDataFrame([(1,)], "id long"))
+    wh.write("sales_raw", spark.createDataFrame([], "id long"))
+    assert wh.read("sales_raw").count() == 0
+    assert wh.read("sales_raw").columns == ["id"]
