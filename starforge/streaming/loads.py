@@ -43,6 +43,7 @@ def stream_source(spark: SparkSession, path: str, schema: StructType,
     The file source watches a folder or a glob pattern; a single file is turned into
     a pattern that matches only itself.
     """
+    path = path.rstrip("/")
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
