@@ -75,9 +75,9 @@ def assign_surrogate_keys(rows: DataFrame, id_col: str, key_col: str, start: int
     into buckets by an order-preserving function of the id (its position among
     approximate quantile boundaries of the ids), each bucket is counted, a running sum
     over the small counts table gives each bucket's offset, and ``row_number()`` runs
-    within buckets only. Because the
-    bucket function never decreases with the id, the keys equal the global numbering
-    whatever the bucket boundaries, so they are the same on every run and partitioning.
+    within buckets only. Because the bucket function never decreases with the id, the
+    keys equal the global numbering whatever the bucket boundaries, so they are the same
+    on every run and partitioning.
     ``count`` is the number of rows when the caller already knows it.
     """
     dtype = rows.schema[id_col].dataType
