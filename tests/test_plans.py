@@ -40,9 +40,9 @@ def test_fact_build_shuffles_when_dimensions_are_large(spark, prior):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
-    # Hot ids (the reseller customer, the best-selling product) are joined apart by
-    # broadcasting just their dimension rows, then unioned with the shuffled rest.
-    assert "Union" in plan and "BroadcastHashJoin" in plan
+    # Hot ids (the reseller customer, the best-selling product) are salted: the fact rows
+    # get a salt from a hash of their columns and the dimension rows are repeated per salt.
+    assert "xxhash64" in plan and "Generate" in plan and "Union" not in plan
 
 
 def test_extract_prunes_columns_and_pushes_filters(prior):
