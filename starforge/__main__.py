@@ -6,7 +6,7 @@
     python -m starforge jobs
 
 ``load`` writes staging, dimension and fact tables into the warehouse folder (and, when
-the session names no checkpoint folder, keeps checkpoints in ``<warehouse>/_checkpoints``); with
+the session names no checkpoint folder, keeps checkpoints in ``<warehouse>/_spark_checkpoints``); with
 ``--seed-from-prior`` the ``prior_dim_*`` tables in the source folder give the starting
 state of dimensions the warehouse does not hold yet. ``job`` runs one function of
 ``starforge.jobs`` (or ``starforge.streaming.jobs``) and prints its first rows.
@@ -79,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
         if not (spark.conf.get("spark.checkpoint.dir", None)
                 or spark.sparkContext.getCheckpointDir()):
             # Unset: keep the upserts' checkpoints beside the warehouse, in the same storage.
-            spark.sparkContext.setCheckpointDir(f"{args.warehouse.rstrip('/')}/_checkpoints")
+            spark.sparkContext.setCheckpointDir(f"{args.warehouse.rstrip('/')}/_spark_checkpoints")
 
         src = ParquetSources(spark, args.sources)
         options = {"full": FULL, "script": SCRIPT, "lean": LEAN}[args.variant]
