@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from starforge import functions as sf

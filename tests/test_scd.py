@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
-from pyspark.sql import functions as F
 
 from starforge.operators import scd
 from starforge.sources import Warehouse
