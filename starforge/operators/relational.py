@@ -140,7 +140,8 @@ def fits_broadcast(dim: DataFrame, dim_col: str, key_col: str | Sequence[str],
     return estimated_bytes(dim.select(dim_col, *values), dim_rows) <= broadcast_max_bytes
 
 
-def _salted_join(tagged: DataFrame, pairs: DataFrame, hot: list, buckets: int) -> DataFrame:
+def salted_join(tagged: DataFrame, pairs: DataFrame, hot: list, buckets: int,
+                 how: str = "inner") -> DataFrame:
     """Shuffle join on the id in which each hot id is spread over ``buckets`` salts.
 
     A fact row with a hot id gets a salt from a hash of its own columns (the same on every
@@ -155,7 +156,7 @@ def _salted_join(tagged: DataFrame, pairs: DataFrame, hot: list, buckets: int) -
         .otherwise(F.array(F.lit(0)))
     dims = pairs.withColumn("_lk_dsalt", F.explode(spread))
     cond = (F.col("_lk_fact_id") == F.col("_lk_id")) & (F.col("_lk_salt") == F.col("_lk_dsalt"))
-    return facts.join(dims, cond, "inner").drop("_lk_salt", "_lk_dsalt")
+    return facts.join(dims, cond, how).drop("_lk_salt", "_lk_dsalt")
 
 
 def lookup_key(facts: DataFrame, dim: DataFrame, fact_col: str | Column, dim_col: str,
@@ -185,7 +186,7 @@ def lookup_key(facts: DataFrame, dim: DataFrame, fact_col: str | Column, dim_col
             # A stream cannot be counted ahead of time; there skew is left to adaptive
             # execution of each micro-batch.
             hot = [] if facts.isStreaming else hot_ids(tagged, "_lk_fact_id", min_share)
-        joined = (_salted_join(tagged, pairs, hot, salt_buckets) if hot
+        joined = (salted_join(tagged, pairs, hot, salt_buckets) if hot
                   else tagged.join(pairs, cond, "inner"))
     return joined.drop("_lk_fact_id", "_lk_id")
 

@@ -13,7 +13,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.relational import BROADCAST_MAX_BYTES, estimated_bytes
+from starforge.operators.relational import (
+    BROADCAST_MAX_BYTES,
+    SALT_BUCKETS,
+    salted_join,
+    estimated_bytes,
+    hot_ids,
+)
 from starforge.operators.scd import classify_upsert, duplicate_keys
 from starforge.plans.dimensions import customer_source, date_source, territory_source
 from starforge.schemas import AMOUNT
@@ -42,15 +48,25 @@ def with_membership(df: DataFrame, col: str, ids: DataFrame, flag: str,
                     ids_rows: int | None = None) -> DataFrame:
     """Add boolean ``flag``: whether ``col`` is among ``ids`` (NULL is never a member).
 
-    ``ids`` is reduced to distinct values first, so the left join never multiplies rows;
-    it is broadcast only when its estimated size is small.
+    ``ids`` is reduced to distinct values first, so the left join never multiplies rows.
+    With ``ids_rows`` known, the ids are broadcast when small; when they are not, the
+    ids of ``col`` that cover at least 1% of the rows are salted over several tasks.
+    Without it, Spark's adaptive execution picks the join and splits skewed partitions.
     """
-    distinct = ids.select(F.col(ids.columns[0]).alias("_m_id")).distinct().withColumn(
+    distinct = ids.select(F.col(ids.columns[0]).alias("_lk_id")).distinct().withColumn(
         "_m_hit", F.lit(True))
+    tagged = df.withColumn("_lk_fact_id", F.col(col))
+    cond = F.col("_lk_fact_id") == F.col("_lk_id")
     if ids_rows is not None and estimated_bytes(distinct, ids_rows) <= BROADCAST_MAX_BYTES:
-        distinct = F.broadcast(distinct)
-    joined = df.join(distinct, F.col(col) == F.col("_m_id"), "left")
-    return joined.withColumn(flag, F.coalesce("_m_hit", F.lit(False))).drop("_m_id", "_m_hit")
+        joined = tagged.join(F.broadcast(distinct), cond, "left")
+    elif ids_rows is not None and not df.isStreaming:
+        hot = hot_ids(tagged, "_lk_fact_id")
+        joined = (salted_join(tagged, distinct, hot, SALT_BUCKETS, how="left") if hot
+                  else tagged.join(distinct, cond, "left"))
+    else:
+        joined = tagged.join(distinct, cond, "left")
+    return (joined.withColumn(flag, F.coalesce("_m_hit", F.lit(False)))
+            .drop("_lk_fact_id", "_lk_id", "_m_hit"))
 
 
 def orphan_reference_report(sources: Mapping[str, DataFrame],

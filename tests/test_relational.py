@@ -53,3 +53,18 @@ def test_date_join_uses_calendar_day(spark):
                                   "line long, orderdate timestamp_ntz")
     dates = spark.createDataFrame([(20240102, dt.date(2024, 1, 2))], "datekey int, full_date date")
     assert date_cast_join(facts, dates, "orderdate").first()["datekey"] == 20240102
+
+
+@pytest.mark.parametrize("ids_rows", [None, 4, 10**9])
+def test_membership_flags_agree_on_every_path(spark, ids_rows):
+    from starforge.plans.checks import with_membership
+
+    # One id on two thirds of the rows, a NULL id, and ids listed twice.
+    facts = spark.createDataFrame([(i, 7 if i % 3 else i % 11) for i in range(600)] + [(999, None)],
+                                  "line long, pid long")
+    ids = spark.createDataFrame([(7,), (1,), (2,), (3,), (7,)], "pid long")
+    out = with_membership(facts, "pid", ids, "found", ids_rows)
+    got = sorted((r["line"], r["found"]) for r in out.collect())
+    expected = sorted([(i, (7 if i % 3 else i % 11) in (1, 2, 3, 7)) for i in range(600)]
+                      + [(999, False)])
+    assert got == expected
