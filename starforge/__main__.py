@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--variant", choices=VARIANTS, default="full")
     load.add_argument("--seed-from-prior", action="store_true",
                       help="start missing dimensions from the prior_dim_* source tables")
-    load.add_argument("--parallelism", type=int, default=4,
+    load.add_argument("--parallelism", type=int, default=8,
                       help="independent steps of a phase run as this many concurrent jobs")
     load.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     job = sub.add_parser("job", help="run one named job and print its first rows")

@@ -1,6 +1,6 @@
 """Whole star loads: extracts, dimensions and fact as one Spark application.
 
-The load runs in three phases:
+A load has three kinds of steps:
 
 1. extracts: source tables -> staging tables (each replaced whole)
 2. dimensions: staging + current dimension -> next dimension (written in place)
@@ -115,7 +115,7 @@ class StepsFailed(RuntimeError):
         self.errors = errors
 
 
-def _in_pool(name: str, step: Callable[[], int]) -> int:
+def _in_pool(name: str, step: Callable[[], object]) -> object:
     """Run ``step`` with its jobs in a scheduler pool of its own, so that under the FAIR
     scheduler concurrent steps share the cluster evenly."""
     from pyspark import SparkContext
@@ -128,8 +128,8 @@ def _in_pool(name: str, step: Callable[[], int]) -> int:
         sc.setLocalProperty("spark.scheduler.pool", None)
 
 
-def run_phase(steps: Mapping[str, Callable[[], int]], parallelism: int = 4,
-              stop_after: str | None = None) -> dict[str, int]:
+def run_phase(steps: Mapping[str, Callable[[], object]], parallelism: int = 8,
+              stop_after: str | None = None) -> dict[str, object]:
     """Run independent steps, each writing one table, as concurrent Spark jobs.
 
     Small steps then share the cluster with large ones instead of waiting in line. Every
@@ -137,7 +137,7 @@ def run_phase(steps: Mapping[str, Callable[[], int]], parallelism: int = 4,
     version current, and is raised once all steps have finished. With ``stop_after`` the
     steps run one by one in order and the phase raises ``LoadStopped`` after that step.
     """
-    results: dict[str, int] = {}
+    results: dict[str, object] = {}
     if stop_after is not None and stop_after in steps:
         for name, step in steps.items():
             results[name] = step()
@@ -160,7 +160,7 @@ def run_phase(steps: Mapping[str, Callable[[], int]], parallelism: int = 4,
 
 
 def write_staging(sources: Mapping[str, DataFrame], wh: Warehouse, options: LoadOptions = FULL,
-                  parallelism: int = 4, stop_after: str | None = None) -> dict[str, int]:
+                  parallelism: int = 8, stop_after: str | None = None) -> dict[str, int]:
     """Replace every staging table of a load; returns the versions written."""
     extracts = staged_extracts(sources, options)
     return run_phase({name: (lambda n=name, df=df: wh.write(n, df)) for name, df in extracts.items()},
@@ -169,36 +169,60 @@ def write_staging(sources: Mapping[str, DataFrame], wh: Warehouse, options: Load
 
 def run_star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
                   prior: Mapping[str, DataFrame] | None = None, options: LoadOptions = FULL,
-                  stop_after: str | None = None, parallelism: int = 4) -> LoadResult:
+                  stop_after: str | None = None, parallelism: int = 8) -> LoadResult:
     """Run one full load into ``wh``; returns the versions written and their row counts.
 
     ``prior`` gives the starting state of dimensions the warehouse does not hold yet
     (keys ``dimproduct``, ``dimcustomer``, ``dimsalesterritory``, ``dimdate``).
-    ``stop_after`` names a step after which the load raises ``LoadStopped``. The steps
-    of each phase are independent and run as up to ``parallelism`` concurrent jobs.
+
+    Each dimension depends only on its own staging table, so every extract and the
+    dimension load that follows it form an independent chain; the chains run as up to
+    ``parallelism`` concurrent Spark jobs, and the small dimension loads overlap the large
+    sales extract. The fact starts when all chains are done. ``stop_after`` names a step
+    after which the load raises ``LoadStopped``; the steps then run phase by phase, in
+    order, so that the stop falls exactly after that step.
     """
     result = LoadResult(wh)
-
-    # 1. extracts
-    result.versions.update(write_staging(sources, wh, options, parallelism, stop_after))
-
-    # 2. dimensions, each from its written staging table and current state
-    staged = {name: wh.read(name, STAGING[name]) for name in EXTRACT_STEPS
-              if name != "date_raw" or options.refresh_dates}
+    extracts = staged_extracts(sources, options)
     stats: dict[str, dict] = {name: {} for name in DIMENSION_STEPS}
     loaders = {
-        "dimproduct": lambda cur: dim_loads.load_dim_product(
-            cur, staged["product_raw"], stats=stats["dimproduct"]),
-        "dimcustomer": lambda cur: dim_loads.load_dim_customer(
-            cur, staged["customer_raw"], strict=options.strict_names, stats=stats["dimcustomer"]),
-        "dimsalesterritory": lambda cur: dim_loads.load_dim_territory(
-            cur, staged["territory_raw"], stats=stats["dimsalesterritory"]),
+        "dimproduct": lambda cur, st: dim_loads.load_dim_product(
+            cur, st, stats=stats["dimproduct"]),
+        "dimcustomer": lambda cur, st: dim_loads.load_dim_customer(
+            cur, st, strict=options.strict_names, stats=stats["dimcustomer"]),
+        "dimsalesterritory": lambda cur, st: dim_loads.load_dim_territory(
+            cur, st, stats=stats["dimsalesterritory"]),
     }
     if options.refresh_dates:
-        loaders["dimdate"] = lambda cur: dim_loads.load_dim_date(cur, staged["date_raw"])
-    result.versions.update(run_phase(
-        {name: (lambda n=name, load=load: wh.write(n, load(current_dimension(wh, n, prior))))
-         for name, load in loaders.items()}, parallelism, stop_after))
+        loaders["dimdate"] = lambda cur, st: dim_loads.load_dim_date(cur, st)
+    staging_of = {"dimproduct": "product_raw", "dimcustomer": "customer_raw",
+                  "dimsalesterritory": "territory_raw", "dimdate": "date_raw"}
+
+    def extract_step(name: str) -> int:
+        return wh.write(name, extracts[name])
+
+    def dimension_step(name: str) -> int:
+        staged = wh.read(staging_of[name], STAGING[staging_of[name]])
+        return wh.write(name, loaders[name](current_dimension(wh, name, prior), staged))
+
+    if stop_after is not None:
+        # 1. extracts, then 2. dimensions, each phase complete before the next
+        result.versions.update(run_phase(
+            {n: (lambda n=n: extract_step(n)) for n in extracts}, parallelism, stop_after))
+        result.versions.update(run_phase(
+            {n: (lambda n=n: dimension_step(n)) for n in loaders}, parallelism, stop_after))
+    else:
+        dimension_after = {staging: dim for dim, staging in staging_of.items() if dim in loaders}
+
+        def chain(name: str) -> dict[str, int]:
+            done = {name: extract_step(name)}
+            if name in dimension_after:
+                done[dimension_after[name]] = dimension_step(dimension_after[name])
+            return done
+
+        for versions in run_phase({n: (lambda n=n: chain(n)) for n in extracts},
+                                  parallelism).values():
+            result.versions.update(versions)
 
     # 3. fact, from the written dimensions (or the untouched date dimension); row counts
     # come from the upserts' own summaries where they ran
@@ -208,7 +232,8 @@ def run_star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
     result.rows.update(rows)
     resolved = Dimensions(rows=rows, **dims)
     build = load_fact_sales_lean if options.lean_fact else load_fact_sales
-    result.versions[FACT_STEP] = wh.write(FACT_STEP, build(staged["sales_raw"], resolved))
+    sales_raw = wh.read("sales_raw", STAGING["sales_raw"])
+    result.versions[FACT_STEP] = wh.write(FACT_STEP, build(sales_raw, resolved))
     if stop_after == FACT_STEP:
         raise LoadStopped(f"load stopped after {FACT_STEP}")
     return result
@@ -216,7 +241,7 @@ def run_star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
 
 def star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
               prior: Mapping[str, DataFrame] | None = None, refresh_dates: bool = True,
-              parallelism: int = 4) -> LoadResult:
+              parallelism: int = 8) -> LoadResult:
     """The default load; ``refresh_dates=False`` skips the date extract and date load."""
     return run_star_load(sources, wh, prior, FULL if refresh_dates else SCRIPT,
                          parallelism=parallelism)
@@ -224,7 +249,7 @@ def star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
 
 def star_load_lean(sources: Mapping[str, DataFrame], wh: Warehouse,
                    prior: Mapping[str, DataFrame] | None, dimdate: DataFrame,
-                   parallelism: int = 4) -> LoadResult:
+                   parallelism: int = 8) -> LoadResult:
     """The second load variant against a date dimension the caller supplies."""
     start = dict(prior or {})
     start["dimdate"] = dimdate
