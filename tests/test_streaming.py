@@ -115,3 +115,31 @@ def test_daily_totals_stream_counts_each_line_once(spark, sf0001, scratch):
         loads.start_daily_totals(stream, src["order_header"], wh).awaitTermination()
     expected = loads.daily_totals(src["order_detail"], src["order_header"])
     assert as_set(wh.read("daily_sales")) == as_set(expected)
+
+
+def test_customer_upsert_stream_survives_restart(spark, sf0001, scratch):
+    src = sources(spark, sf0001)
+    chunks = split_into_files(src["sales_customer"], os.path.join(scratch, "chunks"), 3)
+    inbox = os.path.join(scratch, "inbox")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    person = src["person"]
+
+    def apply(current, batch):
+        return dims.load_dim_customer(current, extract.extract_customer(batch, person),
+                                      small_batch=True)
+
+    for upto in (2, 3):
+        stage_arrivals(chunks, inbox, upto)
+        stream = loads.stream_source(spark, inbox, SOURCES["sales_customer"], max_files_per_trigger=1)
+        loads.start_dimension_upsert(stream, wh, "dimcustomer", apply,
+                                     src["prior_dim_customer"]).awaitTermination()
+    got = {r["customerid"]: r for r in wh.read("dimcustomer").collect()}
+    batch = {r["customerid"]: r for r in dims.load_dim_customer(
+        src["prior_dim_customer"], extract.extract_customer(src["sales_customer"], person)).collect()}
+    assert set(got) == set(batch)
+    prior_keys = {r["customerid"]: r["customerkey"] for r in src["prior_dim_customer"].collect()}
+    for cid, row in got.items():
+        assert (row["fullname"], row["territoryid"]) == (batch[cid]["fullname"], batch[cid]["territoryid"])
+        if cid in prior_keys:
+            assert row["customerkey"] == prior_keys[cid]
+    assert len({r["customerkey"] for r in got.values()}) == len(got)
