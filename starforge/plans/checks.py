@@ -19,6 +19,7 @@ from starforge.operators.relational import (
     salted_join,
     estimated_bytes,
     hot_ids,
+    hot_ids_by_column,
 )
 from starforge.operators.scd import classify_upsert, duplicate_keys
 from starforge.plans.dimensions import customer_source, date_source, territory_source
@@ -45,13 +46,14 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def with_membership(df: DataFrame, col: str, ids: DataFrame, flag: str,
-                    ids_rows: int | None = None) -> DataFrame:
+                    ids_rows: int | None = None, hot: list | None = None) -> DataFrame:
     """Add boolean ``flag``: whether ``col`` is among ``ids`` (NULL is never a member).
 
     ``ids`` is reduced to distinct values first, so the left join never multiplies rows.
     With ``ids_rows`` known, the ids are broadcast when small; when they are not, the
     ids of ``col`` that cover at least 1% of the rows are salted over several tasks.
     Without it, Spark's adaptive execution picks the join and splits skewed partitions.
+    ``hot`` gives those frequent ids when they are already known.
     """
     distinct = ids.select(F.col(ids.columns[0]).alias("_lk_id")).distinct().withColumn(
         "_m_hit", F.lit(True))
@@ -60,7 +62,7 @@ def with_membership(df: DataFrame, col: str, ids: DataFrame, flag: str,
     if ids_rows is not None and estimated_bytes(distinct, ids_rows) <= BROADCAST_MAX_BYTES:
         joined = tagged.join(F.broadcast(distinct), cond, "left")
     elif ids_rows is not None and not df.isStreaming:
-        hot = hot_ids(tagged, "_lk_fact_id")
+        hot = hot_ids(tagged, "_lk_fact_id") if hot is None else hot
         joined = (salted_join(tagged, distinct, hot, SALT_BUCKETS, how="left") if hot
                   else tagged.join(distinct, cond, "left"))
     else:
@@ -203,15 +205,17 @@ def fact_drop_reasons(sales_raw: DataFrame, dims: Mapping[str, DataFrame],
     lines = sales_raw.select("salesorderid", "salesorderdetailid", "orderdate", "productid",
                              "customerid", "territoryid", *measures)
     lines = lines.withColumn("_day", F.col("orderdate").cast("date"))
-    lines = with_membership(lines, "_day", dims["dimdate"].select("full_date"), "_has_date",
-                            rows.get("dimdate"))
-    lines = with_membership(lines, "productid", dims["dimproduct"].select("productid"),
-                            "_has_product", rows.get("dimproduct"))
-    lines = with_membership(lines, "customerid", dims["dimcustomer"].select("customerid"),
-                            "_has_customer", rows.get("dimcustomer"))
-    lines = with_membership(lines, "territoryid",
-                            dims["dimsalesterritory"].select("territoryid"),
-                            "_has_territory", rows.get("dimsalesterritory"))
+    checks = [("_day", "dimdate", "full_date", "_has_date"),
+              ("productid", "dimproduct", "productid", "_has_product"),
+              ("customerid", "dimcustomer", "customerid", "_has_customer"),
+              ("territoryid", "dimsalesterritory", "territoryid", "_has_territory")]
+    # The frequent ids of every check that cannot broadcast are found in one job.
+    shuffled = [col for col, dim, dim_col, _ in checks if rows.get(dim) is not None
+                and estimated_bytes(dims[dim].select(dim_col), rows[dim]) > BROADCAST_MAX_BYTES]
+    hot = hot_ids_by_column(lines, shuffled) if shuffled else {}
+    for col, dim, dim_col, flag in checks:
+        lines = with_membership(lines, col, dims[dim].select(dim_col), flag, rows.get(dim),
+                                hot.get(col))
     reason = (F.when(F.col("orderdate").isNull(), "no_order_date")
               .when(~F.col("_has_date"), "unknown_date")
               .when(~F.col("_has_product"), "unknown_product")
