@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
+from starforge import jobs
 from starforge.operators.relational import date_cast_join, hot_ids, left_join_hierarchy, lookup_key
+from starforge.plans import checks
 from starforge.plans.checks import with_membership
 
 
@@ -67,3 +69,16 @@ def test_membership_flags_agree_on_every_path(spark, ids_rows):
     expected = sorted([(i, (7 if i % 3 else i % 11) in (1, 2, 3, 7)) for i in range(600)]
                       + [(999, False)])
     assert got == expected
+
+
+def test_drop_reasons_same_without_broadcasts(spark, sf0001, monkeypatch):
+    t = jobs._star_tables(spark, sf0001)
+    rows = jobs.reloaded_star(spark, sf0001).rows
+    expected = sorted(tuple(r) for r in checks.fact_drop_reasons(t["sales_raw"], t, rows).collect())
+    monkeypatch.setattr(checks, "BROADCAST_MAX_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = sorted(tuple(r) for r in checks.fact_drop_reasons(t["sales_raw"], t, rows).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == expected and expected
