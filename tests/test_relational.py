@@ -7,7 +7,13 @@ import datetime as dt
 import pytest
 
 from starforge import jobs
-from starforge.operators.relational import date_cast_join, hot_ids, left_join_hierarchy, lookup_key
+from starforge.operators.relational import (
+    date_cast_join,
+    hot_ids,
+    hot_ids_by_column,
+    left_join_hierarchy,
+    lookup_key,
+)
 from starforge.plans import checks
 from starforge.plans.checks import with_membership
 
@@ -82,3 +88,11 @@ def test_drop_reasons_same_without_broadcasts(spark, sf0001, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert got == expected and expected
+
+
+def test_hot_ids_by_column_handles_dates_and_integers(spark):
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=0 if i % 2 else i % 50 + 1), 5 if i < 300 else i)
+            for i in range(1000)]
+    df = spark.createDataFrame(rows, "d date, pid long")
+    hot = hot_ids_by_column(df, ["d", "pid"], min_share=0.2)
+    assert hot == {"d": [dt.date(2024, 1, 1)], "pid": [5]}
