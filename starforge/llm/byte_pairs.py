@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -39,7 +39,7 @@ FAST_SPLIT = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?(?:[^\W\d_]+|\d+|[^\s\w]+)|\s+
 
 NO_PAIR = np.int64(1 << 62)
 NO_TOKEN = (1 << 31) - 1
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
 MERGED_BYTES = 1 << 17
 
 
@@ -71,17 +71,22 @@ class BytePairEncoder:
         self.token_sizes = np.fromiter(map(len, known), np.int64, len(known))
         self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
-        found = {(self.ranks[t[:i]] << 32) | self.ranks[t[i:]]: rank
-                 for t, rank in self.ranks.items() for i in range(1, len(t))
-                 if t[:i] in self.ranks and t[i:] in self.ranks}
-        self.pair_keys = np.array(sorted(found), np.int64)
-        self.pair_ranks = np.array([found[k] for k in sorted(found)], np.int64)
         self.cache: dict[str, bytes] = {}
 
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of ids whose joined bytes are a token, as sorted keys, and their ranks."""
+        found = np.array([(self.ranks[t[:i]] << 32 | self.ranks[t[i:]], rank)
+                          for t, rank in self.ranks.items() for i in range(1, len(t))
+                          if t[:i] in self.ranks and t[i:] in self.ranks], np.int64).reshape(-1, 2)
+        found = found[np.argsort(found[:, 0])]
+        return found[:, 0].copy(), found[:, 1].copy()
+
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = (left << 32) | right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NO_PAIR)
+        known, ranks = self.pairs
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[at] == keys, ranks[at], NO_PAIR)
 
     def merge(self, words: list[bytes], width: int) -> list[bytes]:
         """Ids of words of 1 to ``width`` bytes; ``width`` is a power of two."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm import language_id, url_rules
 from starforge.llm.byte_pairs import BytePairCodec
 
 
@@ -23,3 +24,34 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                     F.sha2("ids", 256).alias("ids_sha256"),
                     F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document.
+
+    The model learns from four fifths of the labelled documents, chosen by a checksum of the
+    id; ``held_out`` marks the rest, which shows its accuracy.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, folder, "documents")
+    model = language_id.train(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous"))
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to take by their URL alone.
+
+    The last number of a page's path is the id of the document it was made from, whose quality
+    and toxicity labels, where present, teach the path templates.
+    """
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).otherwise(0)).alias("bad"))
+    number = F.regexp_extract(url_rules.host_and_path(F.col("url"))[1], r"(\d{1,18})\D*$", 1)
+    pages = (_table(spark, folder, "pages")
+             .select("page_id", "url", F.try_to_number(number, F.lit("9" * 18)).cast("long").alias("doc_id")))
+    return url_rules.judge(pages.join(labels, "doc_id", "left"), URL_RULES)
