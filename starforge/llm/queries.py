@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from starforge.llm import language_id, url_rules
 from starforge.llm.byte_pairs import BytePairCodec
+from starforge.llm.near_duplicates import near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, and the one to keep of each."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     codec = BytePairCodec(spark)
