@@ -7,10 +7,11 @@ a cluster uses to name its shared checkpoint location.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every load relies on: UTC session time, ANSI casts that fail on overflow,
 # and adaptive execution for partition coalescing and skewed joins.
@@ -45,19 +46,29 @@ def build_session(master: str = "local[*]", app_name: str = "starforge",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only when
-    neither is set, as in a local run, a fresh local folder is created and set.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. If neither is set, a
+    local session gets a fresh temporary folder. On a cluster that is an error, since its
+    machines would not see each other's files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="starforge-ckpt-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed now and read from the shared checkpoint folder from then on.
+
+    Later steps neither compute it again nor depend on the executors that made it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
