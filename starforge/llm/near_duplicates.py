@@ -31,6 +31,7 @@ MORE_LEVELS = 8       # tokens left for branching large nodes
 SMALL_NODE = 48
 PIVOTS = 4
 CARRIED_ROWS = 1 << 15
+ROUNDS = 3
 TOKENS = 64
 # Of 64 bits, texts at the limit of similarity share 57.6 on average, with a deviation of 2.4.
 SHARED_BITS = 45
@@ -99,7 +100,8 @@ def _node_pairs(rows: np.ndarray, level: int) -> Iterator[np.ndarray]:
     if len(rows) <= SMALL_NODE:
         yield _may_link(rows, *np.triu_indices(len(rows), 1))
         return
-    pivots = np.argsort(mix(rows["id"].astype(np.uint64) + np.uint64(level)))[:PIVOTS]
+    # The same few texts are the pivots in most trees, so repeated trees add few pairs.
+    pivots = np.argsort(mix(rows["id"].astype(np.uint64)))[:PIVOTS]
     yield _may_link(rows, np.tile(np.arange(len(rows)), PIVOTS), np.repeat(pivots, len(rows)))
     if level == MORE_LEVELS:
         for start in range(0, len(rows), SMALL_NODE):
@@ -198,15 +200,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = cut_lineage(docs.join(members, "doc_id", "left_semi"))
 
-    # First one candidate per text. Most groups are then connected, and of the other pairs only
-    # those between different components are left to confirm.
-    tried = pairs.groupBy("a").agg(F.min("b").alias("b"))
-    links = cut_lineage(_confirm(tried, texts))
-    known = cut_lineage(connected_components(links))
-    side = [known.toDF(x, f"component_{x}") for x in "ab"]
-    left = (pairs.join(tried, ["a", "b"], "left_anti").join(side[0], "a", "left").join(side[1], "b", "left")
-            .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
-    known = connected_components(links.union(_confirm(left, texts)))
+    # Each round confirms one candidate per text, then leaves out the pairs that are connected by
+    # now. In large groups of copies nearly all are, so few pairs are left for the end.
+    links = None
+    for salt in range(ROUNDS + 1):
+        tried = pairs
+        if salt < ROUNDS:
+            tried = cut_lineage(pairs.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(salt))).alias("b")))
+        confirmed = _confirm(tried, texts)
+        links = cut_lineage(confirmed if links is None else links.union(confirmed))
+        known = connected_components(links)
+        if salt < ROUNDS:
+            known = cut_lineage(known)
+            side = [known.toDF(x, f"component_{x}") for x in "ab"]
+            pairs = cut_lineage(
+                pairs.join(tried, ["a", "b"], "left_anti").join(side[0], "a", "left").join(side[1], "b", "left")
+                .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
 
     groups = (firsts.select(*equal, F.col("first.doc_id").alias("node")).join(known, "node", "left")
               .select(*equal, F.coalesce("component", "node").alias("component_id")))
