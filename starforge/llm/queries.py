@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from starforge.llm import language_id, url_rules
 from starforge.llm.byte_pairs import BytePairCodec
+from starforge.llm.decontaminate import find_leaks
 from starforge.llm.near_duplicates import near_duplicates
+from starforge.llm.quality import score_quality
+from starforge.llm.repeated_spans import remove_repeats
+from starforge.llm.sharding import balanced_shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +65,26 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = (_table(spark, folder, "pages")
              .select("page_id", "url", F.try_to_number(number, F.lit("9" * 18)).cast("long").alias("doc_id")))
     return url_rules.judge(pages.join(labels, "doc_id", "left"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document and whether to keep it."""
+    return score_quality(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards whose row counts are at most one apart."""
+    return balanced_shards(_table(spark, folder, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_spans_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings that earlier documents hold."""
+    return remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
