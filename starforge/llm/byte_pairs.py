@@ -39,7 +39,7 @@ FAST_SPLIT = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?(?:[^\W\d_]+|\d+|[^\s\w]+)|\s+
 
 NO_PAIR = np.int64(1 << 62)
 NO_TOKEN = (1 << 31) - 1
-CACHED_PIECES = 200_000
+CACHED_PIECES = 60_000
 MERGED_BYTES = 1 << 17
 
 
@@ -157,7 +157,7 @@ class BytePairEncoder:
         """The packed ids of each text."""
         split = [pieces(text) for text in texts]
         if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
+            self.cache = {}
         self._learn([piece for piece in set(chain.from_iterable(split)) if piece not in self.cache])
         return [b"".join(map(self.cache.__getitem__, found)) for found in split]
 
@@ -186,11 +186,11 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
-            out = []
+            out = [pa.array([], pa.binary())]
             for start, end, _, _ in text_slices(texts):
-                out += _encoder(vocabulary.value).encode(
-                    [text or "" for text in texts[start:end].to_pylist()])
-            return pa.array(out, pa.binary())
+                out.append(pa.array(_encoder(vocabulary.value).encode(
+                    [text or "" for text in texts[start:end].to_pylist()]), pa.binary()))
+            return pa.concat_arrays(out)
 
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
