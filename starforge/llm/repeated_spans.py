@@ -26,7 +26,7 @@ from starforge.session import cut_lineage
 
 LENGTH = 50
 ANCHOR_BYTES = 20
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 19
 _PLACE_BITS = np.uint64(28)  # a slice of texts, or one long text, has fewer than 2**28 bytes
 
 
@@ -85,21 +85,39 @@ def _joined(batches: Iterator[pa.RecordBatch], **kinds: str) -> dict[str, np.nda
     return {name: np.frombuffer(b"".join(found[name]), kind) for name, kind in kinds.items()}
 
 
-def _packed(ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row per id with its rows of ``values``; ``ids`` are sorted."""
-    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
-    ends = np.append(starts[1:], len(ids))
-    return pa.RecordBatch.from_pydict({
-        "doc_id": ids[starts].astype(np.int64),
-        "found": pa.array([values[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())})
+def _by_document(ids: np.ndarray, values: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``values`` with the documents they belong to, packed for each part of the documents."""
+    out = [(part, ids[own].astype("<i8").tobytes(), values[own].astype("<i8").tobytes())
+           for part, own in _by_bucket(ids, parts)]
+    if out:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], ["part", "ids", "found"])
+
+
+def _collected(packed: DataFrame, parts: int) -> DataFrame:
+    """One row per document with all that was found for it."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x = _joined(batches, ids="<i8", found="<i8")
+        ids, values = x["ids"], x["found"].reshape(len(x["ids"]), -1) if len(x["ids"]) else x["found"]
+        order = np.argsort(ids, kind="stable")
+        ids, values = ids[order], values[order]
+        starts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+        ends = np.append(starts[1:], len(ids))
+        for k in range(0, len(starts), 1024):
+            yield pa.RecordBatch.from_pydict({"doc_id": ids[starts[k:k + 1024]], "found": pa.array(
+                [values[a:b].tobytes() for a, b in zip(starts[k:k + 1024], ends[k:k + 1024], strict=True)], pa.binary())})
+
+    return packed.repartition(parts, "part").mapInArrow(collect, "doc_id long, found binary")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``found``: packed int64 pairs (start, end) of bytes to remove.
+    """``doc_id``, ``found``, packed int64 pairs (start, end) of bytes to remove, and ``whole``, which
+    marks documents that go altogether.
 
     ``docs`` has unique, non-null doc_ids and text. Documents without such bytes have no row.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * parts
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,14 +144,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             several = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
             several = np.repeat(several, np.diff(starts, append=len(keys)))
             ids, keys = ids[several], keys[several].astype(np.int64) * buckets + bucket
-            order = np.argsort(ids, kind="stable")
-            yield _packed(ids[order], keys[order])
+            yield from _by_document(ids, keys, parts)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("keys")
             for start, end, data, offsets in text_slices(batch.column("text")):
-                wanted = np.frombuffer(b"".join(x for own in keys[start:end].to_pylist() for x in own), "<i8")
+                wanted = np.frombuffer(b"".join(keys[start:end].to_pylist()), "<i8")
                 found = anchored_windows(data, offsets)
                 short = (found.key // buckets & 0xFFFFFFFF) * buckets + found.key % buckets
                 found = found[np.isin(short, wanted)]
@@ -144,32 +161,36 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     text = data[np.arange(sizes[own].sum()) + np.repeat(shift, sizes[own])]
                     out.append((k, ids[start + found.row[own]].astype("<i8").tobytes(),
                                 (found.first[own] - offsets[found.row[own]]).astype("<i8").tobytes(),
-                                found.key[own].astype("<i8").tobytes(), sizes[own].astype(np.uint8).tobytes(),
+                                (found.key[own] // buckets).astype("<u4").tobytes(), sizes[own].astype(np.uint8).tobytes(),
                                 text.tobytes()))
                 if out:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x) for x in zip(*out, strict=True)], ["bucket", "ids", "places", "keys", "sizes", "texts"])
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x = _joined(batches, ids="<i8", places="<i8", keys="<i8", sizes="u1", texts="u1")
+        x = _joined(batches, ids="<i8", places="<i8", keys="<u4", sizes="u1", texts="u1")
         sizes = x["sizes"].astype(np.int64)
         starts = np.cumsum(sizes) - sizes
         # Equal surroundings are sorted once, for the document with the smallest id.
-        content = PrefixHashes(x["texts"]).of(starts, starts + sizes) if len(sizes) else starts
+        content = np.zeros(len(sizes), np.uint64)
+        for first in range(0, len(sizes), 1 << 14):
+            own = slice(first, first + (1 << 14))
+            begin, end = starts[own], starts[own] + sizes[own]
+            content[own] = PrefixHashes(x["texts"][begin[0]:end[-1]]).of(begin - begin[0], end - begin[0])
         order = np.lexsort((x["ids"], content, x["keys"]))
         content, keys = content[order], x["keys"][order]
         new = np.ones(len(order), bool)
         new[1:] = (content[1:] != content[:-1]) | (keys[1:] != keys[:-1])
         number = np.cumsum(new) - 1
-        firsts = order[new]
+        firsts, first_keys = order[new], keys[new]
         least = np.repeat(x["ids"][firsts], sizes[firsts] - LENGTH + 1)  # per window of each content
         ends = np.cumsum(sizes[firsts])
         window_ends = np.cumsum(sizes[firsts] - LENGTH + 1)
         start = 0
         while start < len(firsts):
-            # Whole groups of equal anchors, up to a megabyte at a time unless one group is larger.
+            # Whole groups of equal anchors, up to half a megabyte at a time unless one group is larger.
             end = max(int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SORTED_BYTES)), start + 1)
-            while end < len(firsts) and keys[new][end] == keys[new][end - 1]:
+            while end < len(firsts) and first_keys[end] == first_keys[end - 1]:
                 end += 1
             chosen = firsts[start:end]
             if end - start > 1:
@@ -207,26 +228,37 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                          if len(ids) else np.zeros((0, 3), np.int64))
         if spans:
             found = np.concatenate(spans)
-            found = found[np.argsort(found[:, 0], kind="stable")]
-            yield _packed(found[:, 0], found[:, 1:].astype("<i8"))
+            yield from _by_document(found[:, 0], found[:, 1:], parts)
 
+    # All but the first of equal texts go whole, if they are long enough to hold a window.
     texts = docs.select("doc_id", "text")
-    repeated = (texts.mapInArrow(anchors, "bucket long, ids binary, keys binary")
-                .repartition(buckets, "bucket").mapInArrow(shared, "doc_id long, found binary"))
-    repeated = cut_lineage(repeated.groupBy("doc_id").agg(F.collect_list("found").alias("keys")))
-    return (texts.join(repeated, "doc_id")
-            .mapInArrow(surroundings, "bucket long, ids binary, places binary, keys binary, sizes binary, texts binary")
-            .repartition(buckets, "bucket").mapInArrow(repeats, "doc_id long, found binary"))
+    data = F.col("text").cast("binary")
+    equal = texts.select("doc_id", F.xxhash64(data).alias("a"), F.xxhash64(data, F.lit(1)).alias("b"),
+                         F.octet_length(data).alias("size")).where(f"size >= {LENGTH}")
+    firsts = equal.groupBy("a", "b", "size").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    copies = cut_lineage(equal.join(firsts, "doc_id", "left_anti").select("doc_id", "size"))
+
+    repeated = _collected(texts.mapInArrow(anchors, "bucket long, ids binary, keys binary")
+                          .repartition(buckets, "bucket").mapInArrow(shared, "part long, ids binary, found binary"), parts)
+    repeated = cut_lineage(repeated.join(copies, "doc_id", "left_anti").withColumnRenamed("found", "keys"))
+    spans = _collected(
+        texts.join(repeated, "doc_id")
+        .mapInArrow(surroundings, "bucket long, ids binary, places binary, keys binary, sizes binary, texts binary")
+        .repartition(buckets, "bucket").mapInArrow(repeats, "part long, ids binary, found binary"), parts)
+    return spans.select("doc_id", "found", F.lit(False).alias("whole")).union(
+        copies.select("doc_id", F.lit(None).cast("binary"), F.lit(True)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = batch.column("spans")
+        spans, whole = batch.column("found"), batch.column("whole")
         for start, end, data, offsets in text_slices(batch.column("text")):
             kept, removed, runs = [], [], []
             for row in range(end - start):
                 text = data[offsets[row]:offsets[row + 1]]
-                found = np.frombuffer(b"".join(spans[start + row].as_py() or ()), "<i8").reshape(-1, 2)
+                found = np.frombuffer(spans[start + row].as_py() or b"", "<i8").reshape(-1, 2)
+                if whole[start + row].as_py():
+                    found = np.array([[0, len(text)]])
                 if len(found):
                     depth = (np.bincount(found[:, 0], minlength=len(text) + 1)
                              - np.bincount(found[:, 1], minlength=len(text) + 1))
@@ -251,6 +283,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     out. The kept bytes may start or end inside a character.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("found").alias("spans"))
-    return docs.join(spans, "doc_id", "left").mapInArrow(
+    return docs.join(repeated_spans(docs), "doc_id", "left").mapInArrow(
         _cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

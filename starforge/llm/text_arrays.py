@@ -1,6 +1,6 @@
 """Texts of Arrow batches as flat byte arrays, and hashes of their words.
 
-The functions run inside Spark tasks. A batch is cut into slices of a few megabytes, so the
+The functions run inside Spark tasks. A batch is cut into slices of about a megabyte, so the
 working arrays stay small whatever the number of rows in a batch; a single text larger than
 a slice is still handled whole. Null texts count as empty.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _RNG = np.random.default_rng(20240229)
 # One odd 64-bit value per byte; upper-case ASCII letters share the value of the lower case.
