@@ -115,6 +115,8 @@ def train(docs: DataFrame) -> LanguageModel:
             .mapInArrow(count, "lang string, bucket int, n long")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(rows["lang"].unique())
+    if not languages:
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0)))
     counts = np.zeros((len(languages), BUCKETS))
     counts[rows["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy(int),
            rows["bucket"].to_numpy(int)] = rows["n"].to_numpy(float)
