@@ -8,6 +8,7 @@ Reports over the reloaded star share one load per session and source folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,18 +57,34 @@ def _write_and_read(spark: SparkSession, label: str, table: str, df: DataFrame)
 
 
 # -- reloaded star shared by the reports ----------------------------------------------
-_RELOADED: dict[tuple[str, str], LoadResult] = {}
+_RELOADED: dict[tuple[str, str], tuple[list, LoadResult]] = {}
+
+
+def _source_files(spark: SparkSession, sf_dir: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file under the source folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sf_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def _reload(spark: SparkSession, sf_dir: str) -> LoadResult:
+    files = _source_files(spark, sf_dir)  # before the load: a change during it causes another one
+    src = sources(spark, sf_dir)
+    result = run_star_load(src, fresh_warehouse(spark, "star_reload"), prior=prior_state(src))
+    _RELOADED[spark.sparkContext.applicationId, sf_dir] = files, result
+    return result
 
 
 def reloaded_star(spark: SparkSession, sf_dir: str) -> LoadResult:
-    """A full load over the prior warehouse state; loaded once per session and folder."""
-    key = (spark.sparkContext.applicationId, sf_dir)
-    cached = _RELOADED.get(key)
-    if cached is None or not cached.warehouse.exists("factsales"):
-        src = sources(spark, sf_dir)
-        cached = run_star_load(src, fresh_warehouse(spark, "star_reload"), prior=prior_state(src))
-        _RELOADED[key] = cached
-    return cached
+    """A full load over the prior warehouse state, shared while the source files stay the same."""
+    files, result = _RELOADED.get((spark.sparkContext.applicationId, sf_dir), (None, None))
+    if result is None or files != _source_files(spark, sf_dir) or not result.warehouse.exists("factsales"):
+        return _reload(spark, sf_dir)
+    return result
 
 
 def _star_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
@@ -229,8 +246,8 @@ def star_load_first(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def star_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Full load over the prior warehouse state."""
-    return reloaded_star(spark, sf_dir).fact
+    """Full load over the prior warehouse state, run anew on every call."""
+    return _reload(spark, sf_dir).fact
 
 
 def star_load_script(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -362,18 +379,25 @@ def order_lines_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def incremental_sales_extract(spark: SparkSession, sf_dir: str,
-                              warehouse: Warehouse | None = None) -> DataFrame:
-    """Stage lines changed after the stored high-water mark (or the default), then store
-    the new mark: the greatest ``modifieddate`` read."""
+                              warehouse: Warehouse | None = None,
+                              since: dt.datetime | None = None) -> DataFrame:
+    """Stage lines changed after ``since``, else after the stored high-water mark, else after the
+    default, and store the new mark: the greatest ``modifieddate`` of the sources.
+
+    The mark is read first and rows beyond it wait for the next run, so none that arrives
+    meanwhile is skipped. The stored mark never moves back.
+    """
     s = sources(spark, sf_dir)
     wh = warehouse or fresh_warehouse(spark, "incremental_sales_extract")
-    since = incremental.DEFAULT_SINCE
+    stored = None
     if wh.exists(incremental.MARK_TABLE):
         stored = wh.read(incremental.MARK_TABLE).first()["high_water_mark"]
-        since = stored or since
+    since = since or stored or incremental.DEFAULT_SINCE
     header, detail = s["order_header"], s["order_detail"]
-    wh.write("sales_raw_incremental", incremental.changed_sales(header, detail, since))
-    wh.write(incremental.MARK_TABLE, incremental.high_water_mark(header, detail))
+    latest = incremental.high_water_mark(header, detail).first()["high_water_mark"]
+    mark = max(x for x in (latest, stored, since) if x is not None)
+    wh.write("sales_raw_incremental", incremental.changed_sales(header, detail, since, until=mark))
+    wh.write(incremental.MARK_TABLE, spark.createDataFrame([(mark,)], "high_water_mark timestamp_ntz"))
     return wh.read("sales_raw_incremental")
 
 
@@ -390,7 +414,7 @@ def jdbc_connection(spark: SparkSession, label: str) -> JdbcConnection:
     """
     url = spark.conf.get(JDBC_URL_SETTING, None)
     if not url:
-        url = f"jdbc:derby:memory:{label}_{uuid.uuid4().hex[:12]};create=true"
+        return JdbcConnection(f"jdbc:derby:memory:{label}_{uuid.uuid4().hex[:12]};create=true", max_precision=31)
     return JdbcConnection(url)
 
 

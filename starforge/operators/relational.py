@@ -25,37 +25,10 @@ HOT_KEY_MIN_SHARE = 0.01
 SALT_BUCKETS = 32
 
 
-def project_rename(df: DataFrame, mapping: Sequence[tuple[str, str]] | dict) -> DataFrame:
-    """Select columns and give them new names: ``[(source, alias), ...]``."""
-    pairs = mapping.items() if isinstance(mapping, dict) else mapping
-    return df.select([F.col(src).alias(dst) for src, dst in pairs])
-
-
-def column_map(df: DataFrame, source_cols: Sequence[str], target_schema: StructType) -> DataFrame:
-    """Map columns by position onto a target schema's names and types."""
-    if len(source_cols) != len(target_schema.fields):
-        raise ValueError("column_map needs one source column per target column")
-    return df.select([F.col(src).cast(f.dataType).alias(f.name)
-                      for src, f in zip(source_cols, target_schema.fields)])
-
-
-def insert_select(target: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Append ``df``'s named columns to ``target`` (matched by name)."""
-    return target.unionByName(df.select(*columns))
-
-
 def filter_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull())
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
-def order_by(df: DataFrame, *cols) -> DataFrame:
-    return df.orderBy(*cols)
-
-
 def left_join_hierarchy(base: DataFrame, levels: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
     """Chain left joins up a hierarchy; every base row is kept.
 

@@ -8,16 +8,15 @@ outer join between the current dimension and the staged batch, keyed on the natu
                             surrogate key and other columns kept
 * id only in the target  -> kept unchanged (nothing is deleted, no history is kept)
 
-A batch that holds an id twice is an error. The check is part of the same plan: rows
-are counted per id and joined back on the id (which the upsert's join is keyed on
-anyway), and a count above one raises, so the write fails and the old table stays
-current.
+A batch that holds an id twice, or a NULL id, is an error. The check is part of the same
+plan, so the write fails and the old table stays current.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
@@ -39,31 +38,30 @@ def duplicate_keys(source: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _single_row_per_key(source: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """The batch plus a ``_present`` flag; raises inside the plan on a repeated key.
+    """The batch plus a ``_present`` flag; raises inside the plan on a repeated or NULL key.
 
-    Rows per key are counted with a hash aggregation (fixed-width buffers, map-side
-    combining) and joined back on the key, which the upsert's join needs anyway.
+    Rows per key are counted over a window on the key, so the batch is computed once and the
+    upsert's join reuses its shuffle.
     """
     key_text = F.concat_ws(",", *[F.col(k).cast("string") for k in keys])
-    counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    present = F.when(
-        F.col("_n") > 1,
-        F.raise_error(F.concat(F.lit("duplicate key in upsert batch: "), key_text)),
-    ).otherwise(F.lit(True))
-    return source.join(counts, keys).select(*keys, *cols, present.alias("_present"))
+    rows = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    missing = F.exists(F.array(*[F.col(k).isNull() for k in keys]), lambda is_null: is_null)
+    present = (F.when(missing, F.raise_error(F.lit("NULL key in upsert batch")))
+               .when(rows > 1, F.raise_error(F.concat(F.lit("duplicate key in upsert batch: "), key_text)))
+               .otherwise(F.lit(True)))
+    return source.select(*keys, *cols, present.alias("_present"))
 
 
-def _count_at_or_below(value: Column, bounds: list[int]) -> Column:
-    """How many of the sorted ``bounds`` are at or below ``value``, as a balanced tree of
-    comparisons (log2 of the number of bounds per row). The result never decreases as
-    the value grows."""
-    def between(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.lit(bounds[mid]), between(lo, mid)).otherwise(between(mid + 1, hi))
+def _with_bucket(rows: DataFrame, ident: Column, bounds: list[int]) -> DataFrame:
+    """Adds ``_bucket``, which never decreases with the id: a binary search among the bounds.
 
-    return between(0, len(bounds))
+    As doubles, ids beyond 2**53 may share a bucket with a neighbour; their order is kept.
+    """
+    splits = [-math.inf, *sorted({float(b) for b in bounds}), math.inf]
+    if len(splits) < 3:
+        return rows.withColumn("_bucket", F.lit(0.0))
+    tagged = rows.withColumn("_place", ident.cast("double"))
+    return Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket").transform(tagged).drop("_place")
 
 
 def assign_surrogate_keys(rows: DataFrame, id_col: str, key_col: str, start: int,
@@ -98,8 +96,7 @@ def assign_surrogate_keys(rows: DataFrame, id_col: str, key_col: str, start: int
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = rows.agg(F.percentile_approx(ident, fractions, 10_000).alias("b")).first()["b"]
     bounds = sorted(set(int(b) for b in bounds))
-    bucket = _count_at_or_below(ident, bounds)
-    tagged = rows.withColumn("_bucket", bucket)
+    tagged = _with_bucket(rows, ident, bounds)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -80,14 +80,15 @@ def orphan_reference_report(sources: Mapping[str, DataFrame],
     parent_rows = parent_rows or {}
     frames = []
     for child, ccol, parent, pcol in SOURCE_REFERENCES:
-        rows = with_membership(sources[child].select(ccol), ccol,
-                               sources[parent].select(pcol), "_found", parent_rows.get(parent))
+        # Counted per id first, so the join sees each id once, however many rows it has.
+        counted = sources[child].groupBy(ccol).agg(F.count(F.lit(1)).alias("n"))
+        rows = with_membership(counted, ccol, sources[parent].select(pcol), "_found",
+                               parent_rows.get(parent), hot=[])
         frames.append(rows.agg(
             F.lit(f"{child}.{ccol}>{parent}.{pcol}").alias("relation"),
-            F.count(F.lit(1)).cast("long").alias("child_rows"),
-            F.count_if(F.col(ccol).isNull()).cast("long").alias("null_refs"),
-            F.count_if(F.col(ccol).isNotNull() & ~F.col("_found")).cast("long")
-             .alias("unmatched_refs")))
+            *[F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("long").alias(name) for which, name in (
+                (F.lit(True), "child_rows"), (F.col(ccol).isNull(), "null_refs"),
+                (F.col(ccol).isNotNull() & ~F.col("_found"), "unmatched_refs"))]))
     return _union_all(frames)
 
 
@@ -160,10 +161,11 @@ def dimension_integrity(dims: Mapping[str, DataFrame], fact: DataFrame,
         parts.append(_metric(dim, name, "row_count"))
         parts.append(_metric(duplicate_keys(dim.select(key), [key]), name, "duplicate_keys"))
         parts.append(_metric(duplicate_keys(dim.select(ident), [ident]), name, "duplicate_ids"))
-        missing = with_membership(fact.select(key), key, dim.select(key), "_found",
-                                  rows.get(name)).where(
-            ~F.col("_found"))
-        parts.append(_metric(missing, name, "unresolved_fact_rows"))
+        counted = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        missing = with_membership(counted, key, dim.select(key), "_found", rows.get(name), hot=[])
+        parts.append(missing.agg(
+            F.lit(name).alias("dimension"), F.lit("unresolved_fact_rows").alias("metric"),
+            F.coalesce(F.sum(F.when(~F.col("_found"), F.col("n"))), F.lit(0)).cast("long").alias("value")))
     metrics = ["row_count", "duplicate_keys", "duplicate_ids", "unresolved_fact_rows"]
     return _union_all(parts).groupBy("dimension").agg(
         *[F.sum(F.when(F.col("metric") == m, F.col("value"))).cast("long").alias(m)

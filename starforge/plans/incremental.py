@@ -20,8 +20,15 @@ DEFAULT_SINCE = dt.datetime(2024, 7, 1)
 MARK_TABLE = "sales_high_water_mark"
 
 
-def changed_sales(header: DataFrame, detail: DataFrame, since: dt.datetime) -> DataFrame:
-    """Staged (header, line) pairs in which the line or the header changed after ``since``."""
+def changed_sales(header: DataFrame, detail: DataFrame, since: dt.datetime,
+                  until: dt.datetime | None = None) -> DataFrame:
+    """Staged (header, line) pairs in which the line or the header changed after ``since``.
+
+    Rows changed after ``until``, if given, are left for a later run.
+    """
+    if until is not None:
+        latest = F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz")
+        header, detail = (t.where(F.col("modifieddate") <= latest) for t in (header, detail))
     mark = F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
     changed_orders = (header.where(F.col("modifieddate") > mark).select("salesorderid")
                       .unionByName(detail.where(F.col("modifieddate") > mark).select("salesorderid"))

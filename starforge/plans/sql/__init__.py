@@ -1,30 +1,15 @@
-"""Reference SQL (DuckDB dialect) stating what each load, report and check returns.
+"""Reference SQL (DuckDB dialect) stating what reports and checks return.
 
-The files are written independently of the DataFrame code, over the source tables
-registered as views under their own names, and the tests compare the two. Shared
-parts are spliced in: ``{staged_extracts}`` (the staging tables as CTEs) and
-``{reloaded_star}`` (the warehouse after a full load over the prior state).
+The files are written independently of the DataFrame code, and the tests compare the two. They
+read the source tables under their own names; reports and checks over a load also read the
+staging, dimension and fact tables that it wrote.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
-
-
-def _read(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
-
 
 def reference_sql(name: str) -> str:
-    """The complete SQL text of ``name``.sql with shared parts spliced in."""
-    text = _read(name)
-    text = text.replace("{reloaded_star}", _read("reloaded_star"))
-    return text.replace("{staged_extracts}", _read("staged_extracts"))
-
-
-def available() -> list[str]:
-    """Names of all complete reference queries (shared fragments excluded)."""
-    shared = {"staged_extracts", "reloaded_star"}
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in shared)
+    """The text of ``name``.sql."""
+    return (Path(__file__).parent / f"{name}.sql").read_text()

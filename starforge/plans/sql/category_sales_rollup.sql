@@ -1,4 +1,3 @@
-{reloaded_star}
 SELECT COALESCE(pr.categoryname, 'UNKNOWN') AS categoryname,
        COALESCE(pr.subcategoryname, 'UNKNOWN') AS subcategoryname,
        COUNT(*) AS lines, CAST(SUM(f.orderqty) AS BIGINT) AS total_orderqty, SUM(f.linetotal) AS total_linetotal

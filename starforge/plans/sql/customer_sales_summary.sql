@@ -1,4 +1,3 @@
-{reloaded_star}
 SELECT dc.customerid, dc.fullname, COUNT(DISTINCT f.salesorderid) AS orders, COUNT(*) AS lines,
        SUM(f.linetotal) AS revenue, MIN(dd.full_date) AS first_order_date,
        MAX(dd.full_date) AS last_order_date

@@ -1,4 +1,3 @@
-{reloaded_star}
 SELECT dt.territoryid AS order_territoryid, dc.territoryid AS customer_territoryid,
        COUNT(*) AS lines, SUM(f.linetotal) AS total_linetotal
 FROM factsales f

@@ -1,4 +1,3 @@
-{reloaded_star}
 SELECT 'dimproduct' AS dimension, (SELECT COUNT(*) FROM dimproduct) AS row_count,
        (SELECT COUNT(*) FROM (SELECT productkey FROM dimproduct GROUP BY 1 HAVING COUNT(*) > 1)) AS duplicate_keys,
        (SELECT COUNT(*) FROM (SELECT productid FROM dimproduct GROUP BY 1 HAVING COUNT(*) > 1)) AS duplicate_ids,

@@ -1,4 +1,3 @@
-{reloaded_star}
 SELECT reason, COUNT(*) AS lines, CAST(COALESCE(SUM(orderqty), 0) AS BIGINT) AS total_orderqty,
        COALESCE(SUM(linetotal), 0) AS total_linetotal
 FROM (

@@ -1,4 +1,3 @@
-{reloaded_star}
 SELECT s.n AS staged_lines, f.n AS loaded_lines, s.n - f.n AS dropped_lines,
        s.q AS staged_orderqty, f.q AS loaded_orderqty, s.t AS staged_linetotal,
        f.t AS loaded_linetotal

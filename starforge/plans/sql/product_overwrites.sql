@@ -1,4 +1,3 @@
-WITH {staged_extracts}
 SELECT t.productid, t.productkey, t.productname AS old_productname,
        s.productname AS new_productname, t.productnumber AS old_productnumber,
        s.productnumber AS new_productnumber, t.listprice AS old_listprice,

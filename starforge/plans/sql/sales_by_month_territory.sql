@@ -1,4 +1,3 @@
-{reloaded_star}
 SELECT dd.calendar_year, dd.month_number_of_year, dt.territoryid, dt.territoryname,
        COUNT(*) AS lines, CAST(SUM(f.orderqty) AS BIGINT) AS total_orderqty, SUM(f.linetotal) AS total_linetotal
 FROM factsales f

@@ -1,4 +1,3 @@
-WITH {staged_extracts}
 SELECT 'product_raw' AS staging_table, CAST(productid AS VARCHAR) AS key_value, COUNT(*) AS occurrences
 FROM product_raw GROUP BY 1, 2 HAVING COUNT(*) > 1
 UNION ALL

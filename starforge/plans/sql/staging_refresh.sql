@@ -1,4 +1,3 @@
-WITH {staged_extracts}
 SELECT 'product_raw' AS staging_table, COUNT(*) AS rows_written FROM product_raw
 UNION ALL SELECT 'customer_raw', COUNT(*) FROM customer_raw
 UNION ALL SELECT 'territory_raw', COUNT(*) FROM territory_raw

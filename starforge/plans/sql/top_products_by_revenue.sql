@@ -1,4 +1,3 @@
-{reloaded_star}
 SELECT calendar_year, revenue_rank, productid, productname, revenue FROM (
   SELECT calendar_year, productid, productname, revenue,
          CAST(ROW_NUMBER() OVER (PARTITION BY calendar_year

@@ -1,5 +1,4 @@
-WITH {staged_extracts},
-p AS (SELECT CASE WHEN t.productid IS NULL THEN 'inserted'
+WITH p AS (SELECT CASE WHEN t.productid IS NULL THEN 'inserted'
                   WHEN s.productid IS NULL THEN 'retained'
                   WHEN t.productname IS NOT DISTINCT FROM s.productname
                    AND t.productnumber IS NOT DISTINCT FROM s.productnumber

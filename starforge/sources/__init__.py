@@ -1,7 +1,6 @@
 """Sources and sinks: Parquet source folders, the versioned warehouse, and JDBC."""
 
 from starforge.sources.catalog import ParquetSources, table_scan
-from starforge.sources.warehouse import Warehouse, fact_full_refresh, stage_truncate_reload
+from starforge.sources.warehouse import Warehouse
 
-__all__ = ["ParquetSources", "Warehouse", "fact_full_refresh", "stage_truncate_reload",
-           "table_scan"]
+__all__ = ["ParquetSources", "Warehouse"]

@@ -96,14 +96,3 @@ class Warehouse:
             return 0
         return self.spark.read.parquet(
             self.version_path(table, self.current_version(table))).count()
-
-
-def stage_truncate_reload(wh: Warehouse, table: str, df: DataFrame) -> int:
-    """Replace a staging table with ``df`` as one commit: the old rows stay readable until
-    the new ones are complete, and an empty ``df`` empties the table."""
-    return wh.write(table, df)
-
-
-def fact_full_refresh(wh: Warehouse, table: str, df: DataFrame) -> int:
-    """Replace every row of a fact table; a failure keeps the previous rows readable."""
-    return wh.write(table, df)

@@ -44,7 +44,7 @@ def product_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
                                      small_batch=True)
 
     loads.start_dimension_upsert(_stream(spark, src, "product"), wh, "dimproduct", apply,
-                                 src["prior_dim_product"]).awaitTermination()
+                                 src["prior_dim_product"], "productid").awaitTermination()
     return wh.read("dimproduct", WAREHOUSE["dimproduct"])
 
 
@@ -59,7 +59,7 @@ def customer_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
                                       small_batch=True)
 
     loads.start_dimension_upsert(_stream(spark, src, "sales_customer"), wh, "dimcustomer", apply,
-                                 src["prior_dim_customer"]).awaitTermination()
+                                 src["prior_dim_customer"], "customerid").awaitTermination()
     return wh.read("dimcustomer", WAREHOUSE["dimcustomer"])
 
 

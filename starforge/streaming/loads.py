@@ -80,14 +80,17 @@ def read_appended(wh: Warehouse, table: str = "factsales_stream",
 
 def start_dimension_upsert(rows: DataFrame, wh: Warehouse, table: str,
                            apply: Callable[[DataFrame, DataFrame], DataFrame],
-                           initial: DataFrame, available_now: bool = True) -> StreamingQuery:
+                           initial: DataFrame, key: str, version_col: str = "modifieddate",
+                           available_now: bool = True) -> StreamingQuery:
     """Upsert each micro-batch into ``table`` with ``apply(current, batch) -> next``.
 
-    The table starts as ``initial`` when the warehouse does not hold it yet.
+    If a batch holds a ``key`` more than once, its row with the highest ``version_col`` counts, as it
+    would had the rows come in batches of their own. The table starts as ``initial`` when the
+    warehouse does not hold it yet.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = wh.read(table) if wh.exists(table) else initial
-        batch.persist()
+        batch = latest_per_key(batch, key, version_col).persist()
         try:
             wh.write(table, apply(current, batch))
         finally:
@@ -104,7 +107,7 @@ def start_latest_revision(headers: DataFrame, wh: Warehouse, table: str = "order
                           available_now: bool = True) -> StreamingQuery:
     """Keep one row per ``key``: a streamed row replaces the kept one if its version is higher."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_per_key(batch, key, version_col)
+        found = incoming = latest_per_key(batch, key, version_col).persist()
         if wh.exists(table):
             # Only the kept rows of the batch's keys take part in the merge; the batch's
             # key list splits the table with semi and anti joins that Spark can broadcast.
@@ -115,6 +118,7 @@ def start_latest_revision(headers: DataFrame, wh: Warehouse, table: str = "order
             incoming = untouched.unionByName(
                 latest_per_key(touched.unionByName(incoming), key, version_col))
         wh.write(table, incoming)
+        found.unpersist()
 
     writer = (headers.writeStream.foreachBatch(merge)
               .option("checkpointLocation", _checkpoint(wh, table)))

@@ -48,3 +48,27 @@ def test_stored_mark_is_used_next_time(spark, sf0001, scratch):
               .agg(F.max("modifieddate")).first()[0])
     assert first > 0 and mark == latest
     assert jobs.incremental_sales_extract(spark, sf0001, warehouse=wh).count() == 0
+
+
+def test_explicit_start_and_mark_that_never_moves_back(spark, sf0001, scratch):
+    src = jobs.sources(spark, sf0001)
+    whole = extract_sales(src["order_header"], src["order_detail"]).count()
+    wh = Warehouse(spark, f"{scratch}/wh")
+    assert jobs.incremental_sales_extract(spark, sf0001, wh, since=dt.datetime(1900, 1, 1)).count() == whole
+    mark = wh.read(incremental.MARK_TABLE).first()[0]
+    for name in ("order_header", "order_detail"):  # a run over empty tables
+        src[name].limit(0).write.parquet(f"{scratch}/empty/{name}.parquet")
+    assert jobs.incremental_sales_extract(spark, f"{scratch}/empty", wh).count() == 0
+    assert wh.read(incremental.MARK_TABLE).first()[0] == mark
+
+
+def test_rows_beyond_the_mark_wait(spark):
+    header = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), 5, 3, dt.datetime(2024, 8, 1))],
+        "salesorderid long, orderdate timestamp_ntz, customerid long, territoryid int, modifieddate timestamp_ntz")
+    detail = spark.createDataFrame(
+        [(1, k, 7, 1, 1.0, 1.0, dt.datetime(2024, 8, k)) for k in (1, 2)],
+        "salesorderid long, salesorderdetailid long, productid long, orderqty int, "
+        "unitprice double, linetotal double, modifieddate timestamp_ntz")
+    got = incremental.changed_sales(header, detail, dt.datetime(2024, 7, 1), until=dt.datetime(2024, 8, 1))
+    assert [r["salesorderdetailid"] for r in got.collect()] == [1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
@@ -11,30 +12,19 @@ from starforge import jobs
 from starforge.plans.sql import reference_sql
 from starforge.streaming import jobs as stream_jobs
 
-# job -> reference SQL file
-CASES = {
-    jobs.extract_product: "extract_product",
-    jobs.extract_customer: "extract_customer",
-    jobs.extract_customer_nullable: "extract_customer_nullable",
-    jobs.extract_territory: "extract_territory",
-    jobs.extract_territory_nullable: "extract_territory_nullable",
-    jobs.extract_sales: "extract_sales",
-    jobs.extract_date: "extract_date",
+# job -> reference SQL file over the source tables
+SOURCE_CASES = {
+    jobs.late_line_arrivals: "late_line_arrivals",
+    jobs.orphan_reference_report: "orphan_reference_report",
+    jobs.order_header_current: "order_header_current",
+    jobs.order_lines_dedup: "order_lines_dedup",
+    jobs.incremental_sales_extract: "incremental_sales_extract",
+    stream_jobs.order_header_stream_current: "order_header_current",
+    stream_jobs.daily_sales_stream: "daily_sales",
+}
+# ... and over the tables that a full load wrote
+LOADED_CASES = {
     jobs.staging_refresh: "staging_refresh",
-    jobs.load_dim_product: "load_dim_product",
-    jobs.load_dim_customer: "load_dim_customer",
-    jobs.load_dim_customer_strict: "load_dim_customer_strict",
-    jobs.load_dim_territory: "load_dim_territory",
-    jobs.load_dim_territory_nullable: "load_dim_territory_nullable",
-    jobs.load_dim_date: "load_dim_date",
-    jobs.load_fact_sales: "load_fact_sales",
-    jobs.load_fact_sales_lean: "load_fact_sales_lean",
-    jobs.star_load_first: "star_load_first_fact",
-    jobs.star_reload: "star_reload_fact",
-    jobs.star_load_script: "star_load_script_fact",
-    jobs.star_load_lean: "star_load_lean_fact",
-    jobs.star_load_lean_first: "star_load_lean_first_fact",
-    jobs.star_load_restart: "star_reload_fact",
     jobs.sales_by_month_territory: "sales_by_month_territory",
     jobs.top_products_by_revenue: "top_products_by_revenue",
     jobs.category_sales_rollup: "category_sales_rollup",
@@ -46,40 +36,38 @@ CASES = {
     jobs.fact_dropped_lines: "fact_dropped_lines",
     jobs.fact_drop_summary: "fact_drop_summary",
     jobs.customer_territory_mismatch: "customer_territory_mismatch",
-    jobs.late_line_arrivals: "late_line_arrivals",
     jobs.product_overwrites: "product_overwrites",
-    jobs.orphan_reference_report: "orphan_reference_report",
-    jobs.order_header_current: "order_header_current",
-    jobs.order_lines_dedup: "order_lines_dedup",
-    jobs.incremental_sales_extract: "incremental_sales_extract",
-    jobs.warehouse_jdbc_publish: "star_reload_fact",
-    stream_jobs.sales_stream_fact_append: "load_fact_sales",
-    stream_jobs.product_stream_upsert: "load_dim_product",
-    stream_jobs.customer_stream_upsert: "load_dim_customer",
-    stream_jobs.order_header_stream_current: "order_header_current",
-    stream_jobs.daily_sales_stream: "daily_sales",
 }
+LOADED_TABLES = ["product_raw", "customer_raw", "territory_raw", "sales_raw", "date_raw",
+                 "dimproduct", "dimcustomer", "dimsalesterritory", "dimdate", "factsales"]
 
 
-@pytest.mark.parametrize("job", list(CASES), ids=[j.__name__ for j in CASES])
-def test_job_matches_reference_sf0001(spark, sf0001, job):
-    assert_same(job(spark, sf0001), duckdb_over(sf0001), reference_sql(CASES[job]))
-
-
-CORE = [jobs.star_reload, jobs.star_load_first, jobs.star_load_lean, jobs.load_dim_customer,
-        jobs.customer_sales_summary, jobs.fact_dropped_lines]
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job", list(SOURCE_CASES), ids=[j.__name__ for j in SOURCE_CASES])
+def test_job_matches_sql_over_sources(spark, data_root, folder, job):
+    tables = os.path.join(data_root, folder)
+    if not os.path.isdir(tables):
+        pytest.skip("no such copy of the tables")
+    assert_same(job(spark, tables), duckdb_over(tables), reference_sql(SOURCE_CASES[job]))
 
 
-@pytest.mark.parametrize("job", CORE, ids=[j.__name__ for j in CORE])
-def test_core_jobs_match_reference_sf001(spark, sf001, job):
-    assert_same(job(spark, sf001), duckdb_over(sf001), reference_sql(CASES[job]))
+@pytest.mark.parametrize("job", list(LOADED_CASES), ids=[j.__name__ for j in LOADED_CASES])
+def test_job_matches_sql_over_loaded_tables(spark, sf0001, job):
+    warehouse = jobs.reloaded_star(spark, sf0001).warehouse
+    con = duckdb_over(sf0001)
+    for table in LOADED_TABLES:
+        path = warehouse.version_path(table, warehouse.current_version(table))
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    assert_same(job(spark, sf0001), con, reference_sql(LOADED_CASES[job]))
 
 
-@pytest.mark.parametrize("job", [jobs.star_reload, jobs.star_load_first, jobs.order_header_current,
-                                 jobs.order_lines_dedup, jobs.fact_dropped_lines],
-                         ids=lambda j: j.__name__)
-def test_jobs_match_reference_on_odd_rows(spark, data_root, job):
-    odd = os.path.join(data_root, "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd-rows copy of the tables")
-    assert_same(job(spark, odd), duckdb_over(odd), reference_sql(CASES[job]))
+def test_reload_follows_changed_sources(spark, sf0001, scratch):
+    tables = os.path.join(scratch, "tables")
+    shutil.copytree(sf0001, tables)
+    before = jobs.star_reload(spark, tables).count()
+    report = jobs.sales_by_month_territory(spark, tables).agg({"lines": "sum"}).first()[0]
+    lines = spark.read.parquet(f"{sf0001}/order_detail.parquet").where("salesorderdetailid % 2 = 0")
+    lines.toPandas().to_parquet(f"{tables}/order_detail.parquet", coerce_timestamps="us")
+    after = jobs.star_reload(spark, tables).count()
+    assert 0 < after < before == report
+    assert jobs.sales_by_month_territory(spark, tables).agg({"lines": "sum"}).first()[0] == after

@@ -52,8 +52,8 @@ def test_numbering_is_global_order(spark, values, per_bucket, start):
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(bounds=st.sets(st.integers(-1000, 1000), max_size=40),
        values=st.lists(st.integers(-1100, 1100), min_size=1, max_size=50))
-def test_bucket_tree_counts_bounds(spark, bounds, values):
+def test_bucket_counts_bounds(spark, bounds, values):
     ordered = sorted(bounds)
     df = spark.createDataFrame([(v,) for v in values], "v long")
-    got = [r[0] for r in df.select(scd._count_at_or_below(df["v"], ordered)).collect()]
+    got = [r["_bucket"] for r in scd._with_bucket(df, df["v"], ordered).collect()]
     assert got == [bisect.bisect_right(ordered, v) for v in values]

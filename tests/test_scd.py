@@ -97,3 +97,10 @@ def test_small_batch_upsert_numbers_after_untouched_keys(spark):
     source = spark.createDataFrame([(5, "b"), (7, "n")], SRC)
     out = scd.scd1_upsert(target, source, ["id"], "k", ["name"], small_batch=True)
     assert rows(out, "k", "id", "name") == [(1, 5, "b"), (100, 9, "z"), (101, 7, "n")]
+
+
+def test_null_id_is_rejected(spark):
+    target = spark.createDataFrame([(1, 5, "a")], "k long, id long, name string")
+    batch = spark.createDataFrame([(None, "x"), (6, "y")], "id long, name string")
+    with pytest.raises(Exception, match="NULL key in upsert batch"):
+        scd.scd1_upsert(target, batch, ["id"], "k", ["name"]).collect()

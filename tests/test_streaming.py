@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from starforge.jobs import sources
 from starforge.operators.dedup import latest_per_key
+from starforge.operators.scd import scd1_upsert
 from starforge.plans import dimensions as dims
 from starforge.plans import extract
 from starforge.plans.facts import Dimensions, load_fact_sales
@@ -72,7 +74,7 @@ def test_product_upsert_stream_survives_restart(spark, sf0001, scratch):
         stage_arrivals(chunks, inbox, upto)
         stream = loads.stream_source(spark, inbox, SOURCES["product"], max_files_per_trigger=1)
         loads.start_dimension_upsert(stream, wh, "dimproduct", apply,
-                                     src["prior_dim_product"]).awaitTermination()
+                                     src["prior_dim_product"], "productid").awaitTermination()
     got = {r["productid"]: r for r in wh.read("dimproduct").collect()}
     batch = {r["productid"]: r for r in spark_batch_upsert(src).collect()}
     assert set(got) == set(batch)
@@ -132,7 +134,7 @@ def test_customer_upsert_stream_survives_restart(spark, sf0001, scratch):
         stage_arrivals(chunks, inbox, upto)
         stream = loads.stream_source(spark, inbox, SOURCES["sales_customer"], max_files_per_trigger=1)
         loads.start_dimension_upsert(stream, wh, "dimcustomer", apply,
-                                     src["prior_dim_customer"]).awaitTermination()
+                                     src["prior_dim_customer"], "customerid").awaitTermination()
     got = {r["customerid"]: r for r in wh.read("dimcustomer").collect()}
     batch = {r["customerid"]: r for r in dims.load_dim_customer(
         src["prior_dim_customer"], extract.extract_customer(src["sales_customer"], person)).collect()}
@@ -143,3 +145,16 @@ def test_customer_upsert_stream_survives_restart(spark, sf0001, scratch):
         if cid in prior_keys:
             assert row["customerkey"] == prior_keys[cid]
     assert len({r["customerkey"] for r in got.values()}) == len(got)
+
+
+def test_last_of_repeated_ids_in_a_batch_counts(spark, scratch):
+    schema = "productid long, productname string, modifieddate timestamp_ntz"
+    spark.createDataFrame([(1, "old", dt.datetime(2024, 1, 1)), (1, "new", dt.datetime(2024, 1, 2))],
+                          schema).coalesce(1).write.parquet(f"{scratch}/in")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    empty = spark.createDataFrame([], "productkey long, productid long, productname string")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+    loads.start_dimension_upsert(
+        stream, wh, "d", lambda current, batch: scd1_upsert(current, batch, ["productid"], "productkey", ["productname"]),
+        empty, "productid").awaitTermination()
+    assert [tuple(r) for r in wh.read("d").collect()] == [(1, 1, "new")]

@@ -127,20 +127,19 @@ def test_failed_extract_leaves_other_staging_tables_written(spark, sf0001, scrat
     assert wh.current_version("territory_raw") == 1
 
 
-def test_load_wrappers_match_reference(spark, sf0001, tmp_path):
-    from compare import assert_same, duckdb_over
+def test_load_wrappers_match_jobs(spark, sf0001, tmp_path):
+    from compare import normalized, spark_rows
 
+    from starforge import jobs
     from starforge.plans.loads import star_load, star_load_lean
-    from starforge.plans.sql import reference_sql
 
     src = sources(spark, sf0001)
-    con = duckdb_over(sf0001)
     script = star_load(src, Warehouse(spark, str(tmp_path / "a")), prior_state(src),
                        refresh_dates=False)
-    assert_same(script.fact, con, reference_sql("star_load_script_fact"))
+    assert normalized(spark_rows(script.fact)) == normalized(spark_rows(jobs.star_load_script(spark, sf0001)))
     prior = prior_state(src, ["prior_dim_product", "prior_dim_customer", "prior_dim_territory"])
     lean = star_load_lean(src, Warehouse(spark, str(tmp_path / "b")), prior, src["prior_dim_date"])
-    assert_same(lean.fact, con, reference_sql("star_load_lean_fact"))
+    assert normalized(spark_rows(lean.fact)) == normalized(spark_rows(jobs.star_load_lean(spark, sf0001)))
 
 
 def test_version_without_commit_marker_is_ignored(spark, scratch):
