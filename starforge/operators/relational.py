@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType
 
 # Broadcast a dimension only when its looked-up columns are estimated below this size.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
