@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.text_arrays import text_slices
+from starforge.llm.text_arrays import small_batches, text_slices
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that belongs to the vocabulary; white space is Unicode's property.
@@ -181,6 +181,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
+        small_batches(spark)
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as file:
             vocabulary = spark.sparkContext.broadcast(file.read())
 

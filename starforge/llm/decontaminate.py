@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.text_arrays import shingle_hashes, text_slices, word_hashes
+from starforge.llm.text_arrays import shingle_hashes, small_batches, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 RETRIEVED_ABOVE = 0.7
@@ -146,6 +146,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     id, match nothing.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     items = items.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where("item_id is not null and text rlike '\\\\S'")
     docs = (docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
             .where("doc_id is not null and text is not null"))

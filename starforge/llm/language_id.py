@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.text_arrays import text_slices
+from starforge.llm.text_arrays import small_batches, text_slices
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
@@ -94,6 +94,7 @@ class LanguageModel:
 
 def train(docs: DataFrame) -> LanguageModel:
     """Fit on the columns ``text`` and ``lang``; rows where either is null are left out."""
+    small_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
-from starforge.llm.text_arrays import UniversalHashes, mix, shingle_hashes, text_slices, word_hashes
+from starforge.llm.text_arrays import UniversalHashes, mix, shingle_hashes, small_batches, text_slices, word_hashes
 from starforge.session import cut_lineage
 
 SHINGLE_WORDS = 2
@@ -185,6 +185,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked with nothing. ``kept`` marks one document of each component. Rows without an id are
     left out.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     sketches = cut_lineage(docs.mapInArrow(
         _sketch, "doc_id long, n_shingles long, set_1 long, set_2 long, bits long, paths binary"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.text_arrays import mix, shingle_hashes, text_slices, word_hashes
+from starforge.llm.text_arrays import mix, shingle_hashes, small_batches, text_slices, word_hashes
 
 SAMPLE = 10_000
 BUCKETS = 1 << 16
@@ -120,6 +120,7 @@ def score_quality(docs: DataFrame) -> DataFrame:
 
     Null texts and texts without words score 0 and are not kept.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

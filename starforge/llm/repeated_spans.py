@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.suffix_array import PrefixHashes, shares_prefix, suffix_order
-from starforge.llm.text_arrays import mix, text_slices
+from starforge.llm.text_arrays import mix, small_batches, text_slices
 from starforge.session import cut_lineage
 
 LENGTH = 50
@@ -116,6 +116,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     ``docs`` has unique, non-null doc_ids and text. Documents without such bytes have no row.
     """
+    small_batches(docs.sparkSession)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = 2 * parts
 

@@ -12,8 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 2_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _RNG = np.random.default_rng(20240229)
 # One odd 64-bit value per byte; upper-case ASCII letters share the value of the lower case.
@@ -29,6 +32,17 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_ROWS`` rows, unless they are smaller already.
+
+    A batch is held in the JVM and in Python at once, for every running task. With whole texts in
+    its rows, Spark's default of 10,000 takes tens of megabytes each time.
+    """
+    rows = int(spark.conf.get(_BATCH_SETTING))
+    if not 0 < rows <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+
+
 def powers(base: int, size: int) -> np.ndarray:
     """``base`` to the power 0, 1, ..., modulo 2**64; kept between calls."""
     known = _powers.get(base)
