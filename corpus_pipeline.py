@@ -6,10 +6,8 @@ every stage's result to the shared checkpoint folder and goes on from there.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from starforge.llm import language_id
 from starforge.llm.byte_pairs import BytePairCodec
@@ -35,14 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
 
 
-@F.arrow_udf(StringType())
-def _whole_characters(data: pa.Array) -> pa.Array:
-    return pa.array([x.as_py().decode(errors="ignore") for x in data], pa.string())
-
-
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Strings that repeat across documents stay in the first one only; emptied documents go."""
-    kept = remove_repeats(docs).select("doc_id", _whole_characters("kept").alias("text"))
+    kept = remove_repeats(docs, as_text=True).select("doc_id", F.col("kept").alias("text"))
     return (docs.drop("text").join(kept, "doc_id").withColumn("n_chars", F.char_length("text").cast("long"))
             .where(F.col("text").rlike(r"\S")).select(*COLUMNS))
 

@@ -89,7 +89,9 @@ class LanguageModel:
                 [pa.array(np.array(languages, object)[np.concatenate(best)], pa.string()),
                  pa.array(score), pa.array(score < AMBIGUOUS_BELOW)], ["lang", "score", "ambiguous"])
 
-        return F.when(text.rlike(r"\p{L}"), decoded(text)).otherwise(nothing)
+        # Marked so that a filter on the result doesn't call it a second time.
+        once = decoded.asNondeterministic()
+        return F.when(text.rlike(r"\p{L}"), once(text)).otherwise(nothing)
 
 
 def train(docs: DataFrame) -> LanguageModel:

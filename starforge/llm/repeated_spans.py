@@ -250,7 +250,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         copies.select("doc_id", F.lit(None).cast("binary"), F.lit(True)))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans, whole = batch.column("found"), batch.column("whole")
         for start, end, data, offsets in text_slices(batch.column("text")):
@@ -270,19 +270,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 else:
                     removed.append(0)
                     runs.append(0)
-                kept.append(text.tobytes())
+                kept.append(text.tobytes().decode(errors="ignore") if as_text else text.tobytes())
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id")[start:end], "kept": pa.array(kept, pa.binary()),
+                "doc_id": batch.column("doc_id")[start:end], "kept": pa.array(kept, pa.string() if as_text else pa.binary()),
                 "n_bytes": np.diff(offsets), "n_removed": pa.array(removed, pa.int64()),
                 "n_spans": pa.array(runs, pa.int64())})
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """doc_id, the ``kept`` bytes, n_bytes, n_removed and n_spans (maximal removed runs) per document.
 
     ``docs`` has unique doc_ids and text. A null text counts as empty; rows without an id are left
-    out. The kept bytes may start or end inside a character.
+    out. The kept bytes may start or end inside a character. With ``as_text``, ``kept`` is a string
+    without such parts of characters.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     return docs.join(repeated_spans(docs), "doc_id", "left").mapInArrow(
-        _cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+        lambda batches: _cut(batches, as_text),
+        f"doc_id long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
