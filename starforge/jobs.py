@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.dedup import latest_per_key, one_row_per_key
 from starforge.operators.sketches import heavy_hitters
-from starforge.plans import checks, extract, incremental, reports
+from starforge.plans import baskets, checks, extract, history, incremental, reports
 from starforge.plans import dimensions as dims
 from starforge.plans.facts import Dimensions
 from starforge.plans.facts import load_fact_sales as build_fact
@@ -36,7 +37,7 @@ from starforge.plans.loads import (
 from starforge.schemas import WAREHOUSE, conform
 from starforge.session import new_work_dir
 from starforge.sources import ParquetSources, Warehouse
-from starforge.sources.jdbc import JdbcConnection, jdbc_table_scan, publish_tables
+from starforge.sources.jdbc import JdbcConnection, JdbcSources, jdbc_table_scan, publish_tables
 
 # Share of order lines from which a product counts as a heavy hitter.
 FREQUENT_PRODUCT_SHARE = 0.01
@@ -283,6 +284,27 @@ def star_load_restart(spark: SparkSession, sf_dir: str, stop_after: str = "dimcu
     return run_star_load(src, wh, prior=prior).fact
 
 
+def star_load_from_database(spark: SparkSession, conn: JdbcConnection, prior: Mapping[str, DataFrame],
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    """Full load that reads every source table over ``conn``; ``prior`` holds the ``prior_dim`` tables."""
+    wh = warehouse or fresh_warehouse(spark, "star_load_from_database")
+    return run_star_load(JdbcSources(spark, conn), wh, prior=prior_state(prior)).fact
+
+
+PRODUCT_HISTORY_TABLE = "dimproduct_history"
+
+
+def product_dimension_history(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = None,
+                              load_time: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Load the product dimension with history, over the warehouse's own one where it has one."""
+    s = sources(spark, sf_dir)
+    wh = warehouse or fresh_warehouse(spark, "product_dimension_history")
+    prior = wh.read(PRODUCT_HISTORY_TABLE) if wh.exists(PRODUCT_HISTORY_TABLE) else s["prior_dim_product"]
+    wh.write(PRODUCT_HISTORY_TABLE, history.product_history(
+        prior, s["product"].withColumnRenamed("name", "productname"), load_time))
+    return wh.read(PRODUCT_HISTORY_TABLE)
+
+
 # -- reports over the reloaded star ------------------------------------------------------
 def sales_by_month_territory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines, quantity and revenue per month and order territory."""
@@ -324,6 +346,17 @@ def customer_sales_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
         dimcustomer_rows=reloaded_star(spark, sf_dir).rows.get("dimcustomer"))
 
 
+def customer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again, and what they spend."""
+    t = _star_tables(spark, sf_dir)
+    return reports.customer_cohort_retention(t["factsales"], t["dimdate"])
+
+
+def products_bought_together(spark: SparkSession, sf_dir: str, min_orders: int = 2) -> DataFrame:
+    """Pairs of products that meet in orders, for bundles and recommendations."""
+    return baskets.products_bought_together(sources(spark, sf_dir)["order_detail"], min_orders)
+
+
 def frequent_products_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Products on at least 1% of all order lines, with their line counts."""
     detail = sources(spark, sf_dir)["order_detail"]

@@ -37,7 +37,7 @@ def duplicate_keys(source: DataFrame, keys: list[str]) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
-def _single_row_per_key(source: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+def single_row_per_key(source: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """The batch plus a ``_present`` flag; raises inside the plan on a repeated or NULL key.
 
     Rows per key are counted over a window on the key, so the batch is computed once and the
@@ -131,7 +131,7 @@ def scd1_upsert(target: DataFrame, source: DataFrame, keys: list[str], surrogate
     key = keys[0]
     other = [c for c in target.columns if c not in keys and c != surrogate_key
              and c not in update_cols]
-    src = _single_row_per_key(source.select(*keys, *update_cols), keys, update_cols)
+    src = single_row_per_key(source.select(*keys, *update_cols), keys, update_cols)
     t = target.alias("t")
     s = src.alias("s")
     merged = t.join(s, on=keys, how="full_outer").select(
