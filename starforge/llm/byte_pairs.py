@@ -34,8 +34,9 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # The same split in the faster engine of the standard library, for texts without characters
-# that the two engines class differently (such as superscript digits and the underscore).
-FAST_SPLIT = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?(?:[^\W\d_]+|\d+|[^\s\w]+)|\s+(?!\S)|\s+")
+# that the two engines class differently (such as superscript digits). The underscore, a word
+# character to this engine, is named as the punctuation that it is to the vocabulary.
+FAST_SPLIT = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?(?:[^\W\d_]+|\d+|(?:[^\s\w]|_)+)|\s+(?!\S)|\s+")
 
 NO_PAIR = np.int64(1 << 62)
 NO_TOKEN = (1 << 31) - 1

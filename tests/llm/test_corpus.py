@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from starforge.llm import language_id, queries, url_rules
-from starforge.llm.byte_pairs import BytePairCodec
+from starforge.llm.byte_pairs import SPLIT, VOCABULARY_FILE, BytePairCodec, pieces
 from starforge.llm.chat_template import TemplateError, compile_template, format_conversations, read_back
 from starforge.llm.decontaminate import find_leaks
 from starforge.llm.fingerprints import fingerprint, likeness, near_copies
@@ -55,18 +55,25 @@ def test_remove_repeats(docs):
         assert (row["n_bytes"], row["n_removed"]) == (len(text), gone.sum())
 
 
+def test_both_splits_agree():
+    every = [chr(k) for k in range(0x10000) if not 0xD800 <= k < 0xE000]
+    for text in [f"a{c}1 {c}{c}b" for c in every]:
+        assert pieces(text) == SPLIT.findall(text)
+
+
 def test_token_ids_round_trip(spark, docs):
     tiktoken = pytest.importorskip("tiktoken")
     import base64
 
-    from starforge.llm.byte_pairs import SPLIT, VOCABULARY_FILE
     with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
     pattern = SPLIT.pattern.replace(r"[^\p{White_Space}", r"[^\s").replace(
         r"\P{White_Space}", r"\S").replace(r"\p{White_Space}", r"\s")
     peer = tiktoken.Encoding("peer", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     codec = BytePairCodec(spark)
-    ids = docs.select("text", codec.encode(docs["text"]).alias("ids"))
+    joined = spark.createDataFrame([(text,) for text in ("_", "a_b", " __a_b", "_1", "x = self._y__(2_000)_\n_")], "text string")
+    texts = docs.select("text").union(joined)
+    ids = texts.select("text", codec.encode(texts["text"]).alias("ids"))
     for text, found, back in ids.select("text", "ids", codec.decode(ids["ids"])).collect():
         assert np.frombuffer(found, "<u4").tolist() == peer.encode_ordinary(text or "")
         assert bytes(back).decode() == (text or "")
