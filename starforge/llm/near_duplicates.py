@@ -3,11 +3,14 @@
 Each text is the set of its two-word shingles. Minwise tokens are samples of a set on which two
 sets agree as often as they are similar. In a tree, a node sends each text down the branch named
 by one of its tokens, and which token that is depends on the node. So similar texts stay together
-far more often than others. Small nodes are compared exhaustively. In a larger one every text is
-compared with a few pivots, then the node branches again. Independent trees repeat this until a
-pair at the limit of similarity is missed less than once in 100,000 times.
+far more often than others. Independent trees repeat this until a pair at the limit of similarity
+meets in no node less than once in 100,000 times.
 
-Candidates pass a comparison of 64 one-bit minwise samples and are confirmed on full sets.
+All pairs of a small node are candidates. They pass a comparison of 64 one-bit minwise samples and
+are confirmed on full sets. In a large node only pairs with a few pivots are. They link most copies,
+but not all: copies may resemble one original and not each other. So texts of overlapping large
+nodes form a crowd, and at the end its full sets are compared wherever two texts are not connected
+yet, in blocks that are spread over tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,33 +30,30 @@ from starforge.session import cut_lineage
 SHINGLE_WORDS = 2
 SIMILAR_PERCENT = 80
 TREES = 24
-FIRST_LEVELS = 4      # tokens that name a node before texts first meet
-MORE_LEVELS = 8       # tokens left for branching large nodes
+LEVELS = 4            # tokens that name a node
 SMALL_NODE = 48
 PIVOTS = 4
 CARRIED_ROWS = 1 << 15
 ROUNDS = 3
+BLOCK = 512           # texts on each side of one comparison within a crowd
+DENSE_COLUMNS = 4096
 TOKENS = 64
 # Of 64 bits, texts at the limit of similarity share 57.6 on average, with a deviation of 2.4.
 SHARED_BITS = 45
 _TOKENS = UniversalHashes(TOKENS, seed=1)
 _BITS = UniversalHashes(64, seed=2)
-PATH = np.dtype([("node", ">u8"), ("more", ">u2", MORE_LEVELS)])
 
 
 def _paths(tokens: np.ndarray) -> np.ndarray:
-    """For each text and tree the first node it reaches and the tokens that branch it further."""
+    """For each text and tree the node it reaches."""
     rows = np.arange(len(tokens))
-    out = np.zeros((len(tokens), TREES), PATH)
+    out = np.zeros((len(tokens), TREES), np.uint64)
     for tree in range(TREES):
         node = np.full(len(tokens), mix(np.array([tree + 1], np.uint64))[0])
-        for level in range(FIRST_LEVELS + MORE_LEVELS):
+        for _ in range(LEVELS):
             token = tokens[rows, (node % np.uint64(TOKENS)).astype(np.int64)]
             node = mix(node * np.uint64(0x9E3779B97F4A7C15) + token)
-            if level == FIRST_LEVELS - 1:
-                out["node"][:, tree] = node
-            elif level >= FIRST_LEVELS:
-                out["more"][:, tree, level - FIRST_LEVELS] = node >> np.uint64(48)
+        out[:, tree] = node
     return out
 
 
@@ -78,10 +79,8 @@ def _split_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 2048):
             part = batch.slice(start, 2048)
-            paths = np.frombuffer(b"".join(part.column("paths").to_pylist()), PATH)
             yield pa.RecordBatch.from_pydict({
-                "node": paths["node"].astype(np.uint64).view(np.int64),
-                "more": pa.array([x.tobytes() for x in paths["more"]], pa.binary()),
+                "node": np.frombuffer(b"".join(part.column("paths").to_pylist()), np.int64),
                 **{c: np.repeat(part.column(c).to_numpy(), TREES) for c in ("doc_id", "n_shingles", "bits")}})
 
 
@@ -95,59 +94,48 @@ def _may_link(rows: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return np.stack([np.maximum(a, b), np.minimum(a, b)])
 
 
-def _node_pairs(rows: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """Candidates of one node; ``rows`` are sorted by their tokens from ``level`` on."""
-    if len(rows) <= SMALL_NODE:
-        yield _may_link(rows, *np.triu_indices(len(rows), 1))
-        return
-    # The same few texts are the pivots in most trees, so repeated trees add few pairs.
-    pivots = np.argsort(mix(rows["id"].astype(np.uint64)))[:PIVOTS]
-    yield _may_link(rows, np.tile(np.arange(len(rows)), PIVOTS), np.repeat(pivots, len(rows)))
-    if level == MORE_LEVELS:
-        for start in range(0, len(rows), SMALL_NODE):
-            yield _may_link(rows[start:], *np.triu_indices(len(rows[start:start + SMALL_NODE]), 1))
-        return
-    token = rows["more"][:, level]
-    cuts = [0, *(np.flatnonzero(token[1:] != token[:-1]) + 1), len(rows)]
-    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-        if end - start > 1:
-            yield from _node_pairs(rows[start:end], level + 1)
-
-
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of texts in the same node; the rows arrive sorted by node and tokens."""
-    kind = np.dtype([("node", np.int64), ("id", np.int64), ("n", np.int64), ("bits", np.uint64),
-                     ("more", ">u2", MORE_LEVELS)])
+    """Candidate pairs of texts in the same node; the rows arrive sorted by node.
+
+    Rows with ``crowded`` are no candidates: they tie each text of a large node to its first one.
+    """
+    kind = np.dtype([("node", np.int64), ("id", np.int64), ("n", np.int64), ("bits", np.uint64)])
     carried = np.zeros(0, kind)
+    parted = None  # the node of which a part was handled before
 
     def found(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.diff(rows["node"], prepend=~rows["node"][:1]))
         sizes = np.diff(starts, append=len(rows))
+        large = (sizes > SMALL_NODE) | (rows["node"][starts] == parted)
+        tied = np.repeat(large, sizes)
+        ties = np.unique(np.stack([rows["id"], rows["id"][np.repeat(starts, sizes)]])[:, tied], axis=1)
+        yield pa.RecordBatch.from_pydict({"a": ties[0], "b": ties[1], "crowded": np.ones(ties.shape[1], bool)})
         pairs = []
         for size in np.unique(sizes[(sizes > 1) & (sizes <= SMALL_NODE)]):  # all small nodes of a size at once
             i, j = np.triu_indices(size, 1)
             first = starts[sizes == size][:, None]
             pairs.append(_may_link(rows, (first + i).ravel(), (first + j).ravel()))
         for start, size in zip(starts[sizes > SMALL_NODE], sizes[sizes > SMALL_NODE], strict=True):
-            pairs += _node_pairs(rows[start:start + size], 0)
+            # The same few texts are the pivots in most trees, so repeated trees add few pairs.
+            pivots = start + np.argsort(mix(rows["id"][start:start + size].astype(np.uint64)))[:PIVOTS]
+            pairs.append(_may_link(rows, np.tile(np.arange(start, start + size), PIVOTS), np.repeat(pivots, size)))
         if pairs:
             a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
-            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+            yield pa.RecordBatch.from_pydict({"a": a, "b": b, "crowded": np.zeros(len(a), bool)})
 
     for batch in batches:
         rows = np.zeros(len(batch), kind)
         rows["node"], rows["id"] = batch.column("node").to_numpy(), batch.column("doc_id").to_numpy()
         rows["n"], rows["bits"] = batch.column("n_shingles").to_numpy(), batch.column("bits").to_numpy().view(np.uint64)
-        rows["more"] = np.frombuffer(b"".join(batch.column("more").to_pylist()), ">u2").reshape(-1, MORE_LEVELS)
         rows = np.concatenate([carried, rows])
         if not len(rows):
             continue
         last = int(np.searchsorted(rows["node"], rows["node"][-1]))
         yield from found(rows[:last])
         carried = rows[last:]
-        if len(carried) > CARRIED_ROWS:  # a very large node goes on in parts that share its first pivots
+        if len(carried) > CARRIED_ROWS:  # a very large node goes on in parts that share its first rows
             yield from found(carried)
-            carried = carried[:PIVOTS]
+            parted, carried = carried["node"][0], carried[:PIVOTS]
     yield from found(carried)
 
 
@@ -177,6 +165,68 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(_confirmed, "a long, b long"))
 
 
+def _joined(table: pa.Table) -> pa.Table:
+    """Links between the components of two blocks of a crowd, from all pairs of their full sets.
+
+    Components that pairs connect are linked to the least of them, so the links stay linear.
+    """
+    sides = []
+    for side in (table.filter(table["asks"]), table.filter(pc.invert(table["asks"]))):
+        hashes, owners, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(len(side), np.int64)
+        for first, end, data, offsets in text_slices(side["text"]):
+            found, sizes[first:end] = shingle_hashes(*word_hashes(data, offsets), SHINGLE_WORDS)
+            hashes.append(found)
+            owners.append(np.repeat(np.arange(first, end), sizes[first:end]))
+        sides.append((np.concatenate(hashes), np.concatenate(owners), sizes, side["component"].to_numpy()))
+    (hashes_a, owners_a, sizes_a, least_a), (hashes_b, owners_b, sizes_b, least_b) = sides
+    shared = np.intersect1d(hashes_a, hashes_b)
+    common = np.zeros((len(sizes_a), len(sizes_b)), np.float32)
+    for start in range(0, len(shared), DENSE_COLUMNS):
+        columns = shared[start:start + DENSE_COLUMNS]
+        held = []
+        for hashes, owners, sizes, _ in sides:
+            at = np.minimum(np.searchsorted(columns, hashes), len(columns) - 1)
+            inside = columns[at] == hashes
+            held.append(np.zeros((len(sizes), len(columns)), np.float32))
+            held[-1][owners[inside], at[inside]] = 1
+        common += held[0] @ held[1].T
+    common = common.astype(np.int64)
+    linked = 100 * common >= SIMILAR_PERCENT * (sizes_a[:, None] + sizes_b - common)
+    own, far = np.concatenate([least_a, least_b]), np.iinfo(np.int64).max
+    while linked.any():
+        before = least_a, least_b
+        least_b = np.minimum(least_b, np.where(linked, least_a[:, None], far).min(axis=0))
+        least_a = np.minimum(least_a, np.where(linked, least_b, far).min(axis=1))
+        if np.array_equal(before[0], least_a) and np.array_equal(before[1], least_b):
+            break
+    links = np.stack([own, np.concatenate([least_a, least_b])])
+    a, b = np.unique(links[:, links[0] != links[1]], axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _crowd_links(crowds: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components of ``known`` whose texts met in large nodes only.
+
+    The largest component of a crowd needs no comparison within itself. All other texts ask
+    every text of the crowd.
+    """
+    members = cut_lineage(crowds.join(known.toDF("doc_id", "component"), "doc_id", "left")
+                          .select("doc_id", "crowd", F.coalesce("component", "doc_id").alias("component")))
+    split = (members.groupBy("crowd", "component").agg(F.count("*").alias("n"))
+             .groupBy("crowd").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"))
+             .where("all > main.n")
+             .select("crowd", F.col("main.component").alias("main"), F.ceil(F.col("all") / BLOCK).alias("blocks"),
+                     F.ceil((F.col("all") - F.col("main.n")) / BLOCK).alias("asking_blocks")))
+    rows = cut_lineage(members.join(split, "crowd").join(texts, "doc_id"))
+    block = [F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.col(n)) for salt, n in enumerate(("blocks", "asking_blocks"))]
+    every = [F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)) for n in ("blocks", "asking_blocks")]
+    shown = ["crowd", "component", "text"]
+    asked = rows.select(*shown, block[0].alias("block"), every[1].alias("asking_block"), F.lit(False).alias("asks"))
+    asking = rows.where("component <> main").select(
+        *shown, every[0].alias("block"), block[1].alias("asking_block"), F.lit(True).alias("asks"))
+    return asked.union(asking).groupBy("crowd", "block", "asking_block").applyInArrow(_joined, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and ``kept`` of every row with an id.
 
@@ -193,30 +243,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     equal = ["n_shingles", "set_1", "set_2"]
     firsts = (sketches.where("n_shingles > 0").groupBy(*equal)
               .agg(F.min(F.struct("doc_id", "bits", "paths")).alias("first")))
-    pairs = cut_lineage(
+    met = cut_lineage(
         firsts.select("n_shingles", "first.*").mapInArrow(
-            _split_paths, "node long, more binary, doc_id long, n_shingles long, bits long")
-        .repartition("node").sortWithinPartitions("node", "more")
-        .mapInArrow(_candidates, "a long, b long").distinct())
-    members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+            _split_paths, "node long, doc_id long, n_shingles long, bits long")
+        .repartition("node").sortWithinPartitions("node")
+        .mapInArrow(_candidates, "a long, b long, crowded boolean").distinct())
+    pairs, ties = (met.where(kind).select("a", "b") for kind in ("not crowded", "crowded"))
+    crowds = cut_lineage(connected_components(ties).toDF("doc_id", "crowd"))
+    members = met.select(F.col("a").alias("doc_id")).union(met.select("b")).distinct()
     texts = cut_lineage(docs.join(members, "doc_id", "left_semi"))
 
     # Each round confirms one candidate per text, then leaves out the pairs that are connected by
-    # now. In large groups of copies nearly all are, so few pairs are left for the end.
+    # now. In large groups of copies nearly all are, so few pairs are left for the end. Pairs of one
+    # crowd are left to the comparison within it.
     links = None
     for salt in range(ROUNDS + 1):
-        tried = pairs
         if salt < ROUNDS:
             tried = cut_lineage(pairs.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(salt))).alias("b")))
+        else:
+            tried = (pairs.join(crowds.toDF("a", "crowd_a"), "a", "left").join(crowds.toDF("b", "crowd_b"), "b", "left")
+                     .where(F.coalesce(F.col("crowd_a") != F.col("crowd_b"), F.lit(True))).select("a", "b"))
         confirmed = _confirm(tried, texts)
         links = cut_lineage(confirmed if links is None else links.union(confirmed))
-        known = connected_components(links)
+        known = cut_lineage(connected_components(links))
         if salt < ROUNDS:
-            known = cut_lineage(known)
             side = [known.toDF(x, f"component_{x}") for x in "ab"]
             pairs = cut_lineage(
                 pairs.join(tried, ["a", "b"], "left_anti").join(side[0], "a", "left").join(side[1], "b", "left")
                 .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
+    known = connected_components(links.union(_crowd_links(crowds, known, texts)))
 
     groups = (firsts.select(*equal, F.col("first.doc_id").alias("node")).join(known, "node", "left")
               .select(*equal, F.coalesce("component", "node").alias("component_id")))

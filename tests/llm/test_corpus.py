@@ -43,6 +43,18 @@ def test_near_duplicates(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_that_resemble_only_their_original(spark):
+    # Made up: each copy replaces other words of the original, so two copies are below the limit.
+    rng = np.random.default_rng(5)
+    words = [f"word{k}" for k in range(400)]
+    rows = [(5000, " ".join(words))]
+    for copy in range(3000):
+        changed = set(rng.choice(200, 19, replace=False) * 2)
+        rows.append((copy, " ".join(f"new{copy}x{k}" if k in changed else word for k, word in enumerate(words))))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 3001 and {r["component_id"] for r in got} == {0}
+
+
 def test_remove_repeats(docs):
     seen: dict[bytes, int] = {}
     for row in remove_repeats(docs).orderBy("doc_id").collect():
