@@ -5,14 +5,16 @@ Each function takes (spark, folder) and reads whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import language_id, url_rules
+from starforge.llm import language_id, toxicity, url_rules
 from starforge.llm.byte_pairs import BytePairCodec
+from starforge.llm.clustering import cluster_vectors
 from starforge.llm.decontaminate import find_leaks
 from starforge.llm.near_duplicates import near_duplicates
 from starforge.llm.quality import score_quality
+from starforge.llm.ranked_search import best_documents
 from starforge.llm.repeated_spans import remove_repeats
 from starforge.llm.sharding import balanced_shards
 
@@ -21,6 +23,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """Marks the fifth of the documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, and the one to keep of each."""
     return near_duplicates(_table(spark, folder, "documents"))
@@ -42,7 +49,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     The model learns from four fifths of the labelled documents, chosen by a checksum of the
     id; ``held_out`` marks the rest, which shows its accuracy.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = _held_out()
     docs = _table(spark, folder, "documents")
     model = language_id.train(docs.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found"))
@@ -88,3 +95,24 @@ def repeated_spans_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings that earlier documents hold."""
     return remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every usable embedding."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic.
+
+    The labels of the documents marked ``held_out`` aren't learned from, which shows the accuracy.
+    """
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~_held_out()))
+    return (docs.select("doc_id", _held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

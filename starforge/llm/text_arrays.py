@@ -84,11 +84,15 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, ASCII letters lower-cased, and the word count of each text."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words, ASCII letters lower-cased, and the word count of each text.
+
+    ``separator`` tells for each byte value whether it lies between words.
+    """
     if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
-    inside = ~_SEPARATOR[data]
+    inside = ~separator[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     text_starts = offsets[:-1][np.diff(offsets) > 0]
