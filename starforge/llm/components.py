@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starforge.session import cut_lineage
 
+LINKS_PER_TASK = 1 << 18
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest id it can reach, for each id in a link.
@@ -25,9 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             return (links.select("u", "v").union(links.select("v", "v")).distinct()
                     .toDF("node", "component"))
         before = state
-        both = links.union(links.select("v", "u"))
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        links = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = links.groupBy("u").agg(F.min("v").alias("m"))
-        links = cut_lineage(links.join(least, "u").where("v <> m").select("v", "m")
-                            .union(least.select("u", "m")).toDF("u", "v").distinct())
+        # Few links stay in few tasks: each task of a shuffle writes files, however little it has.
+        tasks = 1 + state[0] // LINKS_PER_TASK
+        both = links.union(links.select("v", "u")).coalesce(tasks)
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")).coalesce(tasks)
+        links = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .coalesce(tasks).distinct().coalesce(tasks))
+        least = links.groupBy("u").agg(F.min("v").alias("m")).coalesce(tasks)
+        links = cut_lineage(links.join(least, "u").where("v <> m").select("v", "m").coalesce(tasks)
+                            .union(least.select("u", "m")).toDF("u", "v").coalesce(tasks).distinct().coalesce(tasks))
