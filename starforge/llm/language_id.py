@@ -32,11 +32,21 @@ _LETTER_PARTS[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _LETTER_PARTS[128:] = np.arange(128, 256)
 
 
-def trigram_buckets(data: np.ndarray) -> np.ndarray:
-    """The bucket of the three bytes up to each position; all but letters count as a gap."""
-    x = np.zeros(len(data) + 2, np.uint32)
-    x[2:] = _LETTER_PARTS[data]
-    mixed = (x[2:] * np.uint32(0x9E3779B1)) ^ (x[1:-1] * np.uint32(0x85EBCA6B)) ^ (x[:-2] * np.uint32(0xC2B2AE35))
+def trigram_buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bucket of the three bytes up to each position; all but letters count as a gap.
+
+    So does what lies before the start of a text.
+    """
+    letters = _LETTER_PARTS[data]
+    mixed = letters * np.uint32(0x9E3779B1)
+    starts = offsets[:-1][np.diff(offsets) > 0]
+    for back, factor in ((1, np.uint32(0x85EBCA6B)), (2, np.uint32(0xC2B2AE35))):
+        before = np.zeros_like(letters)
+        before[back:] = letters[:-back]
+        for place in range(back):
+            at = starts + place
+            before[at[at < len(before)]] = 0
+        mixed ^= before * factor
     return mixed >> np.uint32(16)
 
 
@@ -77,7 +87,9 @@ class LanguageModel:
                 odds = np.zeros((len(offsets) - 1, code.shape[1]))
                 full = np.flatnonzero(np.diff(offsets))
                 if len(full):
-                    odds[full] = np.add.reduceat(weights[trigram_buckets(data)], offsets[full], axis=0)
+                    buckets = trigram_buckets(data, offsets)
+                    for bit in range(code.shape[1]):  # one at a time, to save memory on long texts
+                        odds[full, bit] = np.add.reduceat(weights[:, bit][buckets], offsets[full])
                 odds /= np.maximum(np.diff(offsets), 1)[:, None]
                 loss = np.log1p(np.exp(-CONTRAST * odds[:, None, :] * code[None])).sum(axis=2)
                 share = np.exp(loss.min(axis=1, keepdims=True) - loss)
@@ -103,7 +115,7 @@ def train(docs: DataFrame) -> LanguageModel:
         for batch in batches:
             languages = batch.column("lang").to_pylist()
             for start, _, data, offsets in text_slices(batch.column("text")):
-                buckets = trigram_buckets(data)
+                buckets = trigram_buckets(data, offsets)
                 for lang in set(languages[start:start + len(offsets) - 1]):
                     chosen = np.array([x == lang for x in languages[start:start + len(offsets) - 1]])
                     own = buckets[np.repeat(chosen, np.diff(offsets))]

@@ -53,7 +53,9 @@ def votes_and_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     symbols = total(_SYMBOL[data], offsets[1:]) / np.maximum(np.diff(offsets), 1)
     capitals = total(_UPPER[data], offsets[1:]) / letters
     count = np.maximum(sizes, 1)
-    stutter = total(np.append(False, words[1:] == words[:-1])[:len(words)], ends) / count
+    again = np.append(False, words[1:] == words[:-1])[:len(words)]
+    again[(ends - sizes)[sizes > 0]] = False  # the word before a text's first one belongs to another text
+    stutter = total(again, ends) / count
     distinct, found = shingle_hashes(words, sizes, 1)
     varied = shingle_hashes(words, sizes, 3)[1] / np.maximum(sizes - 2, 1)
     insults = total(np.isin(words, _INSULTS), ends)

@@ -13,7 +13,7 @@ from starforge.llm.chat_template import TemplateError, compile_template, format_
 from starforge.llm.decontaminate import find_leaks
 from starforge.llm.fingerprints import fingerprint, likeness, near_copies
 from starforge.llm.near_duplicates import near_duplicates
-from starforge.llm.quality import score_quality
+from starforge.llm.quality import score_quality, votes_and_words
 from starforge.llm.repeated_spans import remove_repeats
 from starforge.llm.sharding import balanced_shards
 from starforge.llm.suffix_array import suffix_order
@@ -165,3 +165,16 @@ def test_url_verdicts(spark):
     assert got[1] == ("a.example.org", "/en/12", "example.org/en/1", "block")
     assert got[2][2:] == ("org/", "allow") and got[3] == ("", "", None, "allow") and got[4][:2] == ("", "")
     assert got[61][3] == "block" and got[75][3] == "allow"
+
+
+def test_results_depend_on_the_own_text_only():
+    texts = ["hello hello you", "la", "le bon", "you", "é", "", "x"]
+    for make in (lambda data, offsets: np.split(language_id.trigram_buckets(data, offsets), offsets[1:-1]),
+                 lambda data, offsets: votes_and_words(data, offsets)[0]):
+        def of(some, make=make):
+            parts = [text.encode() for text in some]
+            return make(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]))
+
+        for before in texts:
+            for text in texts:
+                assert np.array_equal(of([before, text])[1], of([text])[0])
