@@ -63,7 +63,7 @@ def test_job_matches_sql_over_loaded_tables(spark, sf0001, job):
 
 def test_reload_follows_changed_sources(spark, sf0001, scratch):
     tables = os.path.join(scratch, "tables")
-    shutil.copytree(sf0001, tables)
+    shutil.copytree(sf0001, tables, copy_function=shutil.copyfile)
     before = jobs.star_reload(spark, tables).count()
     report = jobs.sales_by_month_territory(spark, tables).agg({"lines": "sum"}).first()[0]
     lines = spark.read.parquet(f"{sf0001}/order_detail.parquet").where("salesorderdetailid % 2 = 0")
