@@ -37,6 +37,7 @@ from starforge.plans.loads import (
 from starforge.schemas import WAREHOUSE, conform
 from starforge.session import new_work_dir
 from starforge.sources import ParquetSources, Warehouse
+from starforge.sources.parts import ROWS_PER_PART
 from starforge.sources.jdbc import JdbcConnection, JdbcSources, jdbc_table_scan, publish_tables
 
 # Share of order lines from which a product counts as a heavy hitter.
@@ -422,18 +423,32 @@ def incremental_sales_extract(spark: SparkSession, sf_dir: str,
     """
     s = sources(spark, sf_dir)
     wh = warehouse or fresh_warehouse(spark, "incremental_sales_extract")
-    stored = None
-    if wh.exists(incremental.MARK_TABLE):
-        stored = wh.read(incremental.MARK_TABLE).first()["high_water_mark"]
+    stored = incremental.stored_mark(wh)
     since = since or stored or incremental.DEFAULT_SINCE
     header, detail = s["order_header"], s["order_detail"]
     latest = incremental.high_water_mark(header, detail).first()["high_water_mark"]
     mark = max(x for x in (latest, stored, since) if x is not None)
     wh.write("sales_raw_incremental", incremental.changed_sales(header, detail, since, until=mark))
-    wh.write(incremental.MARK_TABLE, spark.createDataFrame([(mark,)], "high_water_mark timestamp_ntz"))
+    incremental.store_mark(wh, mark)
     return wh.read("sales_raw_incremental")
 
 
+def incremental_fact_merge(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = None,
+                           since: dt.datetime = incremental.DEFAULT_SINCE,
+                           rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """Merge the orders changed after ``since`` into the fact and return the whole of it.
+
+    A warehouse without a fact first gets one of the rows up to ``since``.
+    """
+    src = sources(spark, sf_dir)
+    wh = warehouse or fresh_warehouse(spark, "incremental_fact_merge")
+    fact = incremental.parted_fact(wh, rows_per_part)
+    if not fact.exists():
+        incremental.merge_sales(src, wh, prior_state(src), until=since, rows_per_part=rows_per_part)
+    incremental.merge_sales(src, wh, prior_state(src), since=since, rows_per_part=rows_per_part)
+    return fact.read()
+
+
 # -- database publishing ----------------------------------------------------------------
 JDBC_URL_SETTING = "spark.starforge.jdbc.url"
 PUBLISHED_TABLES = ["dimproduct", "dimcustomer", "dimsalesterritory", "dimdate", "factsales"]

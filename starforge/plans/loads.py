@@ -42,10 +42,12 @@ class LoadOptions:
     strict_names: bool = False       # full name NULL when either part is NULL
     refresh_dates: bool = True       # extract order dates and insert unseen ones
     lean_fact: bool = False          # seven-column fact without order ids
+    load_sales: bool = True          # stage the sales lines and rebuild the fact
 
 
 FULL = LoadOptions()
 SCRIPT = LoadOptions(refresh_dates=False)
+DIMENSIONS_ONLY = LoadOptions(load_sales=False)
 LEAN = LoadOptions(nullable_extracts=True, strict_names=True, refresh_dates=False, lean_fact=True)
 
 EXTRACT_STEPS = ("product_raw", "customer_raw", "territory_raw", "sales_raw", "date_raw")
@@ -63,6 +65,10 @@ class LoadResult:
     def fact(self) -> DataFrame:
         return self.warehouse.read(FACT_STEP)
 
+    def dimensions(self, prior: Mapping[str, DataFrame] | None = None) -> Dimensions:
+        """The dimensions as the load left them, to resolve further lines against."""
+        return Dimensions(rows=self.rows, **{n: current_dimension(self.warehouse, n, prior) for n in DIMENSION_STEPS})
+
 
 def staged_extracts(sources: Mapping[str, DataFrame], options: LoadOptions = FULL) -> dict[str, DataFrame]:
     """The staging tables of one load, as (lazy) DataFrames."""
@@ -74,8 +80,9 @@ def staged_extracts(sources: Mapping[str, DataFrame], options: LoadOptions = FUL
                          else extract.extract_customer)(s["sales_customer"], s["person"]),
         "territory_raw": (extract.extract_territory_nullable if options.nullable_extracts
                           else extract.extract_territory)(s["sales_territory"]),
-        "sales_raw": extract.extract_sales(s["order_header"], s["order_detail"]),
     }
+    if options.load_sales:
+        out["sales_raw"] = extract.extract_sales(s["order_header"], s["order_detail"])
     if options.refresh_dates:
         out["date_raw"] = extract.extract_date(s["order_header"])
     return out
@@ -230,6 +237,8 @@ def run_star_load(sources: Mapping[str, DataFrame], wh: Warehouse,
     rows = {name: stats[name]["rows"] for name in DIMENSION_STEPS if stats[name].get("rows")}
     rows.update(count_rows({n: dims[n] for n in DIMENSION_STEPS if n not in rows}))
     result.rows.update(rows)
+    if not options.load_sales:
+        return result
     resolved = Dimensions(rows=rows, **dims)
     build = load_fact_sales_lean if options.lean_fact else load_fact_sales
     sales_raw = wh.read("sales_raw", STAGING["sales_raw"])

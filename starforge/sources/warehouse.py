@@ -38,6 +38,11 @@ class Warehouse:
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def folders(self, below: str) -> list[str]:
+        """Names of the folders in ``below``, a path under the root."""
+        found = self._fs.listStatus(self._Path(f"{self.root}/{below}"))
+        return [status.getPath().getName() for status in found if status.isDirectory()]
+
     def _versions(self, table: str) -> list[tuple[int, bool]]:
         path = self._Path(self.table_path(table))
         if not self._fs.exists(path):
