@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from starforge.operators.dedup import latest_per_key, one_row_per_key
 from starforge.operators.sketches import heavy_hitters
-from starforge.plans import baskets, checks, extract, history, incremental, reports
+from starforge.plans import baskets, checks, extract, history, incremental, reports, waiting
 from starforge.plans import dimensions as dims
 from starforge.plans.facts import Dimensions
 from starforge.plans.facts import load_fact_sales as build_fact
 from starforge.plans.facts import load_fact_sales_lean as build_fact_lean
 from starforge.plans.loads import (
+    DIMENSIONS_ONLY,
     FULL,
     LEAN,
     SCRIPT,
@@ -306,6 +307,39 @@ def product_dimension_history(spark: SparkSession, sf_dir: str, warehouse: Wareh
     return wh.read(PRODUCT_HISTORY_TABLE)
 
 
+def star_load_history(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Full load whose sales lines carry the product name, number and list price valid when ordered.
+
+    The product dimension keeps a row per version; the warehouse's own one is carried on where it has one.
+    """
+    s = sources(spark, sf_dir)
+    wh = warehouse or fresh_warehouse(spark, "star_load_history")
+    prior = prior_state(s)
+    loaded = run_star_load(s, wh, prior, DIMENSIONS_ONLY)
+    known = wh.read(PRODUCT_HISTORY_TABLE) if wh.exists(PRODUCT_HISTORY_TABLE) else s["prior_dim_product"]
+    wh.write(PRODUCT_HISTORY_TABLE, history.product_history(
+        known, s["product"].withColumnRenamed("name", "productname"), "modifieddate"))
+    wh.write("sales_raw", extract.extract_sales(s["order_header"], s["order_detail"]))
+    wh.write("factsales_history", history.load_fact_with_history(
+        wh.read("sales_raw"), loaded.dimensions(prior), wh.read(PRODUCT_HISTORY_TABLE)))
+    return wh.read("factsales_history")
+
+
+def late_member_fact_load(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load sales lines against the prior dimensions, then those that waited for a new member.
+
+    The first load keeps each line with an unknown member waiting. Once the dimensions are
+    upserted, the lines whose members have arrived follow, marked ``was_waiting``.
+    """
+    s = sources(spark, sf_dir)
+    wh = warehouse or fresh_warehouse(spark, "late_member_fact_load")
+    prior = {name: conform(df, WAREHOUSE[name]) for name, df in prior_state(s).items()}
+    wh.write("sales_raw", extract.extract_sales(s["order_header"], s["order_detail"]))
+    waiting.load_lines(wh, wh.read("sales_raw"), Dimensions(**prior, rows=count_rows(prior)), "first")
+    waiting.load_waiting(wh, run_star_load(s, wh, prior_state(s), DIMENSIONS_ONLY).dimensions(prior))
+    return waiting.loaded_fact(wh)
+
+
 # -- reports over the reloaded star ------------------------------------------------------
 def sales_by_month_territory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines, quantity and revenue per month and order territory."""

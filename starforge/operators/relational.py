@@ -164,6 +164,27 @@ def lookup_key(facts: DataFrame, dim: DataFrame, fact_col: str | Column, dim_col
     return joined.drop("_lk_fact_id", "_lk_id")
 
 
+def as_of_lookup(facts: DataFrame, versions: DataFrame, id_col: str, at: str, from_col: str,
+                 values: Sequence[str], broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Add ``values`` of the version of ``id_col`` that held at the moment ``at`` of each fact row.
+
+    A version holds from ``from_col`` on, that moment included, until the next one starts; one
+    without a start holds from the beginning. Of versions with the same start the one with the
+    greatest values counts. Rows for which no version held are dropped.
+
+    The versions of an id are gathered in one row, so that the join compares ids only and each fact
+    row stays one row, however many versions there are.
+    """
+    held = F.struct(from_col, *values)
+    packed = versions.groupBy(id_col).agg(F.sort_array(F.collect_list(held)).alias("_versions"))
+    fits = estimated_bytes(versions.select(id_col, from_col, *values), versions.count()) <= broadcast_max_bytes
+    joined = lookup_key(facts, packed, id_col, id_col, "_versions", dim_rows=0 if fits else None,
+                        broadcast_max_bytes=broadcast_max_bytes if fits else -1)
+    begun = F.filter("_versions", lambda version: version[from_col].isNull() | (version[from_col] <= F.col(at)))
+    joined = joined.withColumn("_version", F.try_element_at(begun, F.lit(-1))).where("_version is not null")
+    return joined.select(*facts.columns, *[F.col(f"_version.{name}").alias(name) for name in values])
+
+
 def date_cast_join(facts: DataFrame, dimdate: DataFrame, ts_col: str, dim_rows: int | None = None,
                    broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join a timestamp to the date dimension by its calendar date (time of day dropped)."""

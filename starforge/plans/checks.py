@@ -194,18 +194,14 @@ def fact_load_reconciliation(sales_raw: DataFrame, fact: DataFrame) -> DataFrame
         "staged_orderqty", "loaded_orderqty", "staged_linetotal", "loaded_linetotal")
 
 
-def fact_drop_reasons(sales_raw: DataFrame, dims: Mapping[str, DataFrame],
-                      rows: Mapping[str, int] | None = None,
-                      keep_measures: bool = False) -> DataFrame:
-    """Every staged line the fact load leaves out, with the first reason that applies.
+def with_drop_reason(lines: DataFrame, dims: Mapping[str, DataFrame],
+                     rows: Mapping[str, int] | None = None) -> DataFrame:
+    """Staged lines with the first ``reason`` for which the fact load leaves each out, else NULL.
 
     Reasons, in order: no_order_date, unknown_date (the date dimension lacks the day),
     unknown_product, unknown_customer, unknown_territory.
     """
-    rows = rows or {}
-    measures = ["orderqty", "linetotal"] if keep_measures else []
-    lines = sales_raw.select("salesorderid", "salesorderdetailid", "orderdate", "productid",
-                             "customerid", "territoryid", *measures)
+    rows, columns = rows or {}, lines.columns
     lines = lines.withColumn("_day", F.col("orderdate").cast("date"))
     checks = [("_day", "dimdate", "full_date", "_has_date"),
               ("productid", "dimproduct", "productid", "_has_product"),
@@ -223,7 +219,17 @@ def fact_drop_reasons(sales_raw: DataFrame, dims: Mapping[str, DataFrame],
               .when(~F.col("_has_product"), "unknown_product")
               .when(~F.col("_has_customer"), "unknown_customer")
               .when(~F.col("_has_territory"), "unknown_territory"))
-    return (lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return lines.select(*columns, reason.alias("reason"))
+
+
+def fact_drop_reasons(sales_raw: DataFrame, dims: Mapping[str, DataFrame],
+                      rows: Mapping[str, int] | None = None,
+                      keep_measures: bool = False) -> DataFrame:
+    """Every staged line the fact load leaves out, with the reason that ``with_drop_reason`` gives."""
+    measures = ["orderqty", "linetotal"] if keep_measures else []
+    lines = sales_raw.select("salesorderid", "salesorderdetailid", "orderdate", "productid",
+                             "customerid", "territoryid", *measures)
+    return (with_drop_reason(lines, dims, rows).where(F.col("reason").isNotNull())
             .select("salesorderid", "salesorderdetailid", "productid", "customerid",
                     "territoryid", "reason", *measures))
 

@@ -132,6 +132,9 @@ WAREHOUSE: dict[str, StructType] = {
         ("customerkey", LongType()), ("territorykey", LongType()),
         ("orderqty", IntegerType()), ("unitprice", PRICE), ("linetotal", AMOUNT)),
 }
+# The fact of a load that keeps product history.
+WAREHOUSE["factsales_history"] = _schema(
+    *[(f.name, f.dataType) for f in [*WAREHOUSE["factsales"].fields, *WAREHOUSE["dimproduct"].fields[2:]]])
 
 # Which prior table seeds which warehouse dimension.
 PRIOR_TO_DIMENSION = {

@@ -14,7 +14,7 @@ from starforge.plans import dimensions as dims
 from starforge.plans import extract
 from starforge.plans.facts import Dimensions
 from starforge.plans.loads import count_rows, prior_state
-from starforge.schemas import SOURCES, WAREHOUSE, conform
+from starforge.schemas import SOURCES, STAGING, WAREHOUSE, conform
 from starforge.streaming import loads
 
 
@@ -33,6 +33,14 @@ def sales_stream_fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.read_appended(wh, schema=WAREHOUSE["factsales"])
 
 
+def sales_two_stream_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales lines staged live from a stream of order headers and one of order lines."""
+    src = sources(spark, sf_dir)
+    wh = fresh_warehouse(spark, "sales_two_stream_extract")
+    loads.start_sales_extract(_stream(spark, src, "order_header"), _stream(spark, src, "order_detail"), wh).awaitTermination()
+    return loads.read_appended(wh, "sales_raw_stream", STAGING["sales_raw"])
+
+
 def product_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Products streamed, flattened with their hierarchy and upserted into dimproduct."""
     src = sources(spark, sf_dir)

@@ -3,6 +3,9 @@
 * ``start_fact_append``: order lines arrive as a stream, pair with the (static) order
   headers, resolve against the dimensions and are appended to the fact through Spark's
   file sink, whose commit log makes every micro-batch land exactly once across restarts.
+* ``start_sales_extract``: order headers and order lines both arrive as streams. Each waits in the
+  join's state for partners that come later, however much later, so the state grows with the
+  tables. It is kept in RocksDB, on disk, and saved with the checkpoint.
 * ``start_dimension_upsert``: source rows arrive as a stream; each micro-batch is
   staged and upserted into a dimension, written as a new all-or-nothing version. Only
   the members a batch touches are joined (the batch's ids split the dimension with
@@ -69,6 +72,29 @@ def start_fact_append(lines: DataFrame, header: DataFrame, dims: Dimensions, wh:
     return writer.start(wh.table_path(table))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def start_sales_extract(headers: DataFrame, lines: DataFrame, wh: Warehouse, table: str = "sales_raw_stream",
+                        available_now: bool = True) -> StreamingQuery:
+    """Append each pair of a streamed header and a streamed line once both are there.
+
+    The result is that of ``extract_sales`` over both tables, exactly once across restarts. A header
+    sent again pairs with all lines of its order, earlier ones included.
+    """
+    writer = (extract_sales(headers, lines).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", _checkpoint(wh, table)))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    conf = wh.spark.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, ROCKSDB)  # read when the query starts
+    try:
+        return writer.start(wh.table_path(table))
+    finally:
+        conf.set(_STATE_STORE, before)
+
+
 def read_appended(wh: Warehouse, table: str = "factsales_stream",
                   schema: StructType | None = None) -> DataFrame:
     """The appended fact, read through the file sink's commit log."""

@@ -14,7 +14,7 @@ from starforge.plans import dimensions as dims
 from starforge.plans import extract
 from starforge.plans.facts import Dimensions, load_fact_sales
 from starforge.plans.loads import prior_state
-from starforge.schemas import SOURCES, WAREHOUSE, conform
+from starforge.schemas import SOURCES, STAGING, WAREHOUSE, conform
 from starforge.sources import Warehouse
 from starforge.streaming import loads
 
@@ -158,3 +158,20 @@ def test_last_of_repeated_ids_in_a_batch_counts(spark, scratch):
         stream, wh, "d", lambda current, batch: scd1_upsert(current, batch, ["productid"], "productkey", ["productname"]),
         empty, "productid").awaitTermination()
     assert [tuple(r) for r in wh.read("d").collect()] == [(1, 1, "new")]
+
+
+def test_headers_and_lines_may_come_in_any_order(spark, sf0001, scratch):
+    src = sources(spark, sf0001)
+    expected = as_set(extract.extract_sales(src["order_header"], src["order_detail"]))
+    chunks = {name: split_into_files(src[name], os.path.join(scratch, name), 3) for name in ("order_header", "order_detail")}
+    # What has arrived of either table before each run; every run but the first is a restart.
+    for case, arrivals in enumerate([((3, 0), (3, 3)), ((0, 2), (3, 3)), ((1, 2), (2, 2), (3, 3))]):
+        wh = Warehouse(spark, os.path.join(scratch, f"wh{case}"))
+        for upto in arrivals:
+            streams = []
+            for name, n in zip(chunks, upto, strict=True):
+                inbox = os.path.join(scratch, f"inbox{case}", name)
+                stage_arrivals(chunks[name], inbox, n)
+                streams.append(loads.stream_source(spark, inbox, SOURCES[name], max_files_per_trigger=2))
+            loads.start_sales_extract(*streams, wh).awaitTermination()
+        assert as_set(loads.read_appended(wh, "sales_raw_stream", STAGING["sales_raw"])) == expected
