@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.dedup import latest_per_key, one_row_per_key
+from starforge.operators.running import running_totals
 from starforge.operators.sketches import heavy_hitters
-from starforge.plans import baskets, checks, extract, history, incremental, reports, waiting
+from starforge.plans import active_customers, baskets, checks, extract, history, incremental, reports, waiting
 from starforge.plans import dimensions as dims
+from starforge.plans.duplicate_persons import duplicate_persons as find_duplicate_persons
 from starforge.plans.facts import Dimensions
 from starforge.plans.facts import load_fact_sales as build_fact
 from starforge.plans.facts import load_fact_sales_lean as build_fact_lean
@@ -35,7 +37,7 @@ from starforge.plans.loads import (
     staged_extracts,
     write_staging,
 )
-from starforge.schemas import WAREHOUSE, conform
+from starforge.schemas import AMOUNT, WAREHOUSE, conform
 from starforge.session import new_work_dir
 from starforge.sources import ParquetSources, Warehouse
 from starforge.sources.parts import ROWS_PER_PART
@@ -387,6 +389,23 @@ def customer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.customer_cohort_retention(t["factsales"], t["dimdate"])
 
 
+def running_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running quantity and revenue after every sales line, in date order."""
+    fact = _star_tables(spark, sf_dir)["factsales"].select("datekey", "salesorderid", "salesorderdetailid", "orderqty", "linetotal")
+    return (running_totals(fact, ["datekey", "salesorderid", "salesorderdetailid"],
+                           {"running_qty": "orderqty", "running_revenue": "linetotal"}, "line_number")
+            .select(F.col("line_number").cast("long"), *fact.columns, F.col("running_qty").cast("long"),
+                    F.col("running_revenue").cast(AMOUNT)))
+
+
+def active_customers_rolling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About how many different customers bought in the 7, 30 and 365 days up to each sales date."""
+    t = _star_tables(spark, sf_dir)
+    wh = reloaded_star(spark, sf_dir).warehouse
+    active_customers.renew_summaries(wh, t["factsales"], t["dimdate"])
+    return active_customers.rolling_customers(wh)
+
+
 def products_bought_together(spark: SparkSession, sf_dir: str, min_orders: int = 2) -> DataFrame:
     """Pairs of products that meet in orders, for bundles and recommendations."""
     return baskets.products_bought_together(sources(spark, sf_dir)["order_detail"], min_orders)
@@ -428,6 +447,11 @@ def fact_dropped_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.fact_drop_reasons(t["sales_raw"], t, reloaded_star(spark, sf_dir).rows)
 
 
+def duplicate_persons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Persons recorded twice under the same or a slightly misspelt name."""
+    return find_duplicate_persons(sources(spark, sf_dir)["person"])
+
+
 def orphan_reference_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """NULL and dangling ids per reference between source tables."""
     src = sources(spark, sf_dir)
