@@ -25,10 +25,12 @@ class PartedTable:
     """A table of ``wh`` split by ranges of ``key``, an integer column that is never NULL.
 
     The width of the ranges is set when the table is first written, so that a part then holds about
-    ``rows_per_part`` rows. Like ``Warehouse``, this assumes one writer per table.
+    ``rows_per_part`` rows. Without a ``schema``, that of the files counts. Like ``Warehouse``, this
+    assumes one writer per table.
     """
 
-    def __init__(self, wh: Warehouse, name: str, key: str, schema: StructType, rows_per_part: int = ROWS_PER_PART):
+    def __init__(self, wh: Warehouse, name: str, key: str, schema: StructType | None = None,
+                 rows_per_part: int = ROWS_PER_PART):
         self.wh, self.name, self.key, self.schema, self.rows_per_part = wh, name, key, schema, rows_per_part
         self.list_name = f"{name}_parts"
 
@@ -45,8 +47,8 @@ class PartedTable:
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is in ``keys``; reads only the parts that may hold them."""
         parts = self.parts()
-        touched = self._touched(keys, self._width())
-        return self._read(parts[p] for p in touched if p in parts).join(keys.select(self.key), self.key, "left_semi")
+        rows = self._read(parts[p] for p in self._touched(keys, self._width()) if p in parts)
+        return rows.join(keys.select(self.key), self.key, "left_semi").select(rows.columns)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> list[int]:
         """Replace all rows of ``keys`` by ``rows``, whose keys are among them; returns the parts written.
@@ -59,8 +61,10 @@ class PartedTable:
         touched = self._touched(keys, width)
         if not touched:
             return []
-        kept = self._read(parts[p] for p in touched if p in parts).join(keys.select(self.key), self.key, "left_anti")
-        return self._write(kept.unionByName(rows), parts, width, touched)
+        old = [parts[p] for p in touched if p in parts]
+        if old:
+            rows = rows.unionByName(self._read(old).join(keys.select(self.key), self.key, "left_anti"))
+        return self._write(rows, parts, width, touched)
 
     def _list(self) -> list:
         return self.wh.read(self.list_name).collect() if self.exists() else []  # one row for each part
@@ -80,8 +84,10 @@ class PartedTable:
 
     def _read(self, folders) -> DataFrame:
         paths = [f"{self.wh.root}/{folder}" for folder in folders]
-        spark = self.wh.spark
-        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+        if not paths:
+            return self.wh.spark.createDataFrame([], self.schema)
+        reader = self.wh.spark.read
+        return (reader.schema(self.schema) if self.schema is not None else reader).parquet(*paths)
 
     def _write(self, rows: DataFrame, parts: dict[int, str], width: int, touched: list[int]) -> list[int]:
         folder = f"{self.name}/{uuid.uuid4().hex[:12]}"

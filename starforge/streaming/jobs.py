@@ -15,6 +15,7 @@ from starforge.plans import extract
 from starforge.plans.facts import Dimensions
 from starforge.plans.loads import count_rows, prior_state
 from starforge.schemas import SOURCES, STAGING, WAREHOUSE, conform
+from starforge.sources.parts import PartedTable
 from starforge.streaming import loads
 
 
@@ -53,7 +54,7 @@ def product_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     loads.start_dimension_upsert(_stream(spark, src, "product"), wh, "dimproduct", apply,
                                  src["prior_dim_product"], "productid").awaitTermination()
-    return wh.read("dimproduct", WAREHOUSE["dimproduct"])
+    return PartedTable(wh, "dimproduct", "productid", WAREHOUSE["dimproduct"]).read()
 
 
 def customer_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def customer_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     loads.start_dimension_upsert(_stream(spark, src, "sales_customer"), wh, "dimcustomer", apply,
                                  src["prior_dim_customer"], "customerid").awaitTermination()
-    return wh.read("dimcustomer", WAREHOUSE["dimcustomer"])
+    return PartedTable(wh, "dimcustomer", "customerid", WAREHOUSE["dimcustomer"]).read()
 
 
 def order_header_stream_current(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def order_header_stream_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     src = sources(spark, sf_dir)
     wh = fresh_warehouse(spark, "order_header_stream_current")
     loads.start_latest_revision(_stream(spark, src, "order_header"), wh).awaitTermination()
-    return wh.read("order_header_current", SOURCES["order_header"])
+    return PartedTable(wh, "order_header_current", "salesorderid", SOURCES["order_header"]).read()
 
 
 def daily_sales_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@
   join's state for partners that come later, however much later, so the state grows with the
   tables. It is kept in RocksDB, on disk, and saved with the checkpoint.
 * ``start_dimension_upsert``: source rows arrive as a stream; each micro-batch is
-  staged and upserted into a dimension, written as a new all-or-nothing version. Only
-  the members a batch touches are joined (the batch's ids split the dimension with
-  broadcastable semi and anti joins), so the dimension is rewritten but not shuffled. An
-  upsert applied twice gives the same table, so a batch replayed after a restart does
-  no harm.
+  staged and upserted into a dimension. Only the members a batch touches are joined (the
+  batch's ids split the dimension with broadcastable semi and anti joins), and only the parts
+  of the table that hold them are written, all or nothing. An upsert applied twice gives the
+  same table, so a batch replayed after a restart does no harm.
 * ``start_latest_revision``: order headers arrive as a stream; each micro-batch is
   merged into the current-order table, a higher revision replacing a lower one. As with
   the upserts, only the rows of the batch's orders are merged.
@@ -36,6 +35,7 @@ from starforge.operators.dedup import latest_per_key
 from starforge.plans.extract import extract_sales
 from starforge.plans.facts import Dimensions, load_fact_sales
 from starforge.schemas import AMOUNT
+from starforge.sources.parts import ROWS_PER_PART, PartedTable
 from starforge.sources.warehouse import Warehouse
 
 
@@ -107,18 +107,22 @@ def read_appended(wh: Warehouse, table: str = "factsales_stream",
 def start_dimension_upsert(rows: DataFrame, wh: Warehouse, table: str,
                            apply: Callable[[DataFrame, DataFrame], DataFrame],
                            initial: DataFrame, key: str, version_col: str = "modifieddate",
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, rows_per_part: int = ROWS_PER_PART) -> StreamingQuery:
     """Upsert each micro-batch into ``table`` with ``apply(current, batch) -> next``.
 
     If a batch holds a ``key`` more than once, its row with the highest ``version_col`` counts, as it
     would had the rows come in batches of their own. The table starts as ``initial`` when the
-    warehouse does not hold it yet.
+    warehouse does not hold it yet. It is kept in parts by ``key``; those without a row of the batch
+    are not written.
     """
+    kept = PartedTable(wh, table, key, rows_per_part=rows_per_part)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = wh.read(table) if wh.exists(table) else initial
         batch = latest_per_key(batch, key, version_col).persist()
         try:
-            wh.write(table, apply(current, batch))
+            ids = batch.select(key)
+            upserted = apply(kept.read() if kept.parts() else initial, batch)
+            kept.replace(ids, upserted.join(ids, key, "left_semi") if kept.exists() else upserted)
         finally:
             batch.unpersist()
 
@@ -130,21 +134,20 @@ def start_dimension_upsert(rows: DataFrame, wh: Warehouse, table: str,
 
 def start_latest_revision(headers: DataFrame, wh: Warehouse, table: str = "order_header_current",
                           key: str = "salesorderid", version_col: str = "revisionnumber",
-                          available_now: bool = True) -> StreamingQuery:
-    """Keep one row per ``key``: a streamed row replaces the kept one if its version is higher."""
+                          available_now: bool = True, rows_per_part: int = ROWS_PER_PART) -> StreamingQuery:
+    """Keep one row per ``key``: a streamed row replaces the kept one if its version is higher.
+
+    The table is kept in parts by ``key``; only those with rows of the batch are read and written.
+    """
+    kept = PartedTable(wh, table, key, headers.schema, rows_per_part)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        found = incoming = latest_per_key(batch, key, version_col).persist()
-        if wh.exists(table):
-            # Only the kept rows of the batch's keys take part in the merge; the batch's
-            # key list splits the table with semi and anti joins that Spark can broadcast.
-            current = wh.read(table)
-            keys = incoming.select(key)
-            untouched = current.join(keys, key, "left_anti")
-            touched = current.join(keys, key, "left_semi")
-            incoming = untouched.unionByName(
-                latest_per_key(touched.unionByName(incoming), key, version_col))
-        wh.write(table, incoming)
-        found.unpersist()
+        batch = latest_per_key(batch, key, version_col).persist()
+        try:
+            known = kept.rows_of(batch)
+            kept.replace(batch, latest_per_key(known.unionByName(batch), key, version_col))
+        finally:
+            batch.unpersist()
 
     writer = (headers.writeStream.foreachBatch(merge)
               .option("checkpointLocation", _checkpoint(wh, table)))
@@ -167,10 +170,12 @@ def start_daily_totals(lines: DataFrame, header: DataFrame, wh: Warehouse,
                        table: str = "daily_sales", available_now: bool = True) -> StreamingQuery:
     """Stream ``daily_totals`` in update mode, merging changed days into ``table``."""
     def merge(changed: DataFrame, batch_id: int) -> None:
-        if wh.exists(table):
-            kept = wh.read(table).join(changed.select("order_date"), "order_date", "left_anti")
-            changed = kept.unionByName(changed)
-        wh.write(table, changed)
+        changed = changed.persist()  # else the stream's state would be computed for each use
+        try:
+            kept = wh.read(table, changed.schema).join(changed.select("order_date"), "order_date", "left_anti")
+            wh.write(table, kept.unionByName(changed))
+        finally:
+            changed.unpersist()
 
     writer = (daily_totals(lines, header).writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", _checkpoint(wh, table)))

@@ -16,6 +16,7 @@ from starforge.plans.facts import Dimensions, load_fact_sales
 from starforge.plans.loads import prior_state
 from starforge.schemas import SOURCES, STAGING, WAREHOUSE, conform
 from starforge.sources import Warehouse
+from starforge.sources.parts import PartedTable
 from starforge.streaming import loads
 
 
@@ -75,7 +76,7 @@ def test_product_upsert_stream_survives_restart(spark, sf0001, scratch):
         stream = loads.stream_source(spark, inbox, SOURCES["product"], max_files_per_trigger=1)
         loads.start_dimension_upsert(stream, wh, "dimproduct", apply,
                                      src["prior_dim_product"], "productid").awaitTermination()
-    got = {r["productid"]: r for r in wh.read("dimproduct").collect()}
+    got = {r["productid"]: r for r in PartedTable(wh, "dimproduct", "productid").read().collect()}
     batch = {r["productid"]: r for r in spark_batch_upsert(src).collect()}
     assert set(got) == set(batch)
     prior_keys = {r["productid"]: r["productkey"] for r in src["prior_dim_product"].collect()}
@@ -103,7 +104,7 @@ def test_latest_revision_stream_ignores_arrival_order(spark, sf0001, scratch):
         stream = loads.stream_source(spark, inbox, SOURCES["order_header"], max_files_per_trigger=1)
         loads.start_latest_revision(stream, wh).awaitTermination()
     expected = latest_per_key(src["order_header"], "salesorderid", "revisionnumber")
-    assert as_set(wh.read("order_header_current")) == as_set(expected)
+    assert as_set(PartedTable(wh, "order_header_current", "salesorderid").read()) == as_set(expected)
 
 
 def test_daily_totals_stream_counts_each_line_once(spark, sf0001, scratch):
@@ -135,7 +136,7 @@ def test_customer_upsert_stream_survives_restart(spark, sf0001, scratch):
         stream = loads.stream_source(spark, inbox, SOURCES["sales_customer"], max_files_per_trigger=1)
         loads.start_dimension_upsert(stream, wh, "dimcustomer", apply,
                                      src["prior_dim_customer"], "customerid").awaitTermination()
-    got = {r["customerid"]: r for r in wh.read("dimcustomer").collect()}
+    got = {r["customerid"]: r for r in PartedTable(wh, "dimcustomer", "customerid").read().collect()}
     batch = {r["customerid"]: r for r in dims.load_dim_customer(
         src["prior_dim_customer"], extract.extract_customer(src["sales_customer"], person)).collect()}
     assert set(got) == set(batch)
@@ -157,7 +158,7 @@ def test_last_of_repeated_ids_in_a_batch_counts(spark, scratch):
     loads.start_dimension_upsert(
         stream, wh, "d", lambda current, batch: scd1_upsert(current, batch, ["productid"], "productkey", ["productname"]),
         empty, "productid").awaitTermination()
-    assert [tuple(r) for r in wh.read("d").collect()] == [(1, 1, "new")]
+    assert [(r["productkey"], r["productid"], r["productname"]) for r in PartedTable(wh, "d", "productid").read().collect()] == [(1, 1, "new")]
 
 
 def test_headers_and_lines_may_come_in_any_order(spark, sf0001, scratch):
@@ -175,3 +176,29 @@ def test_headers_and_lines_may_come_in_any_order(spark, sf0001, scratch):
                 streams.append(loads.stream_source(spark, inbox, SOURCES[name], max_files_per_trigger=2))
             loads.start_sales_extract(*streams, wh).awaitTermination()
         assert as_set(loads.read_appended(wh, "sales_raw_stream", STAGING["sales_raw"])) == expected
+
+
+def test_small_batch_leaves_other_parts_alone(spark, scratch):
+    schema = "productid long, productname string, modifieddate timestamp_ntz"
+    wh = Warehouse(spark, f"{scratch}/wh")
+    initial = spark.range(1000).selectExpr("id + 5000 AS productkey", "id AS productid", "'old' AS productname")
+    dimension = PartedTable(wh, "d", "productid")
+    current = PartedTable(wh, "c", "productid")
+    folders = []
+    for turn, ids in enumerate([range(0, 1000, 10), (450, 451, 2000)]):
+        rows = [(k, f"new{turn}", dt.datetime(2024, 1, 1 + turn)) for k in ids]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+
+        def stream():
+            return spark.readStream.schema(schema).parquet(f"{scratch}/in")
+
+        loads.start_dimension_upsert(
+            stream(), wh, "d", lambda now, batch: scd1_upsert(now, batch, ["productid"], "productkey", ["productname"], small_batch=True),
+            initial, "productid", rows_per_part=100).awaitTermination()
+        loads.start_latest_revision(stream(), wh, "c", "productid", "modifieddate", rows_per_part=10).awaitTermination()
+        folders.append([set(table.parts().items()) for table in (dimension, current)])
+    assert [len(before - after) for before, after in zip(*folders, strict=True)] == [1, 1]
+    got = {r["productid"]: (r["productkey"], r["productname"]) for r in dimension.read().collect()}
+    assert len(got) == 1001 and got[450] == (5450, "new1") and got[460] == (5460, "new0") and got[7] == (5007, "old")
+    assert got[2000] == (6000, "new1")
+    assert current.read().count() == 102
