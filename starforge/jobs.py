@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from starforge.operators.dedup import latest_per_key, one_row_per_key
 from starforge.operators.running import running_totals
 from starforge.operators.sketches import heavy_hitters
-from starforge.plans import active_customers, baskets, checks, extract, history, incremental, reports, waiting
+from starforge.plans import active_customers, baskets, checks, extract, history, incremental, reports, stock_levels, waiting
 from starforge.plans import dimensions as dims
+from starforge.plans.account_groups import account_group_sales
 from starforge.plans.duplicate_persons import duplicate_persons as find_duplicate_persons
 from starforge.plans.facts import Dimensions
 from starforge.plans.facts import load_fact_sales as build_fact
@@ -406,6 +407,19 @@ def active_customers_rolling(spark: SparkSession, sf_dir: str) -> DataFrame:
     return active_customers.rolling_customers(wh)
 
 
+def customer_account_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customer accounts grouped by shared persons and stores, with what each group buys."""
+    t = _star_tables(spark, sf_dir)
+    return account_group_sales(sources(spark, sf_dir)["sales_customer"], t["factsales"], t["dimcustomer"])
+
+
+def product_stock_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much stock of each product covers the demand of the next three months, nine times out of ten."""
+    t = _star_tables(spark, sf_dir)
+    return stock_levels.product_stock_levels(
+        t["factsales"].join(t["dimdate"], "datekey").join(t["dimproduct"], "productkey").select("productid", "full_date", "orderqty"))
+
+
 def products_bought_together(spark: SparkSession, sf_dir: str, min_orders: int = 2) -> DataFrame:
     """Pairs of products that meet in orders, for bundles and recommendations."""
     return baskets.products_bought_together(sources(spark, sf_dir)["order_detail"], min_orders)

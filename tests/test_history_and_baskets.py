@@ -53,8 +53,9 @@ def test_pairs_equal_brute_force(spark, sf0001):
         pairs = Counter(pair for held in orders.values() for pair in combinations(sorted(held), 2))
         wanted = {(a, b): (n, single[a], single[b], pytest.approx(n * len(orders) / (single[a] * single[b])))
                   for (a, b), n in pairs.items() if n >= 2}
-        found = products_bought_together(rows).collect()
-        assert {(r[0], r[1]): tuple(r[2:]) for r in found} == wanted and len(found) == len(wanted)
+        for products_per_block in (1000, 1):
+            found = products_bought_together(rows, products_per_block=products_per_block).collect()
+            assert {(r[0], r[1]): tuple(r[2:]) for r in found} == wanted and len(found) == len(wanted)
 
 
 def test_cohorts(spark):
