@@ -1,4 +1,4 @@
-"""A quality classifier taught by overlapping heuristics instead of labels.
+"""A quality classifier taught by overlapping heuristics instead of quality labels.
 
 Simple labellers look at each text and vote good, bad or abstain. Expectation maximisation finds
 how far each can be trusted from how they agree, and so gives each pattern of votes a probability
@@ -18,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm import toxicity
 from starforge.llm.text_arrays import mix, shingle_hashes, small_batches, text_slices, word_hashes
+from starforge.llm.toxicity import ToxicityModel
 
 SAMPLE = 10_000
 BUCKETS = 1 << 16
 KEEP_ABOVE = 0.5
-# Words that insult a reader.
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-LABELLERS = ("symbols", "capitals", "stutter", "repetition", "insults", "several insults", "prose", "varied words")
+# Chances of being toxic from which a text counts as insulting, and as very insulting.
+INSULTING, VERY_INSULTING = 0.5, 0.9
+LABELLERS = ("symbols", "capitals", "stutter", "repetition", "insults", "strong insults", "prose", "varied words")
 
 _SYMBOL, _UPPER, _LETTER = (np.zeros(256, np.int64) for _ in range(3))
 _SYMBOL[list(b"!#$%&*+<=>@[\\]^_`{|}~")] = 1
@@ -33,16 +35,12 @@ _UPPER[ord("A"):ord("Z") + 1] = 1
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = 1
 
 
-def _hashes_of(words: list[str]) -> np.ndarray:
-    data = " ".join(words).encode()
-    return np.sort(word_hashes(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[0])
+def votes_and_words(data: np.ndarray, offsets: np.ndarray,
+                    toxic: ToxicityModel | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Votes (1 good, -1 bad, 0 none) of all labellers, hashes of distinct words, their counts.
 
-
-_INSULTS = _hashes_of([word + mark for word in INSULTS for mark in ("", ".", ",", "!", "?", ";", ":")])
-
-
-def votes_and_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Votes (1 good, -1 bad, 0 none) of all labellers, hashes of distinct words, their counts."""
+    Without a model of ``toxic`` texts the two labellers of insults abstain.
+    """
     words, sizes = word_hashes(data, offsets)
 
     def total(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -58,11 +56,11 @@ def votes_and_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     stutter = total(again, ends) / count
     distinct, found = shingle_hashes(words, sizes, 1)
     varied = shingle_hashes(words, sizes, 3)[1] / np.maximum(sizes - 2, 1)
-    insults = total(np.isin(words, _INSULTS), ends)
-    clean = (symbols < 0.01) & (capitals < 0.3) & (insults == 0) & (sizes > 0)
+    insults = toxic.chance(data, offsets) if toxic else np.zeros(len(sizes))
+    clean = (symbols < 0.01) & (capitals < 0.3) & (insults < INSULTING) & (sizes > 0)
     votes = np.stack([
         -(symbols > 0.02).astype(int), -(capitals > 0.5).astype(int), -(stutter > 0.05).astype(int),
-        -((varied < 0.7) & (sizes > 10)).astype(int), -(insults > 0).astype(int), -(insults > 1).astype(int),
+        -((varied < 0.7) & (sizes > 10)).astype(int), -(insults >= INSULTING).astype(int), -(insults >= VERY_INSULTING).astype(int),
         (clean & (stutter < 0.02)).astype(int), (clean & (varied > 0.9)).astype(int)], axis=1)
     return votes, distinct, found
 
@@ -93,12 +91,12 @@ def features(votes: np.ndarray, distinct: np.ndarray, found: np.ndarray) -> tupl
             np.concatenate([1 / np.sqrt(found[text]), np.ones(len(row))]))
 
 
-def fit(texts: list[str], patterns: dict[tuple, float], steps: int = 300) -> np.ndarray:
+def fit(texts: list[str], patterns: dict[tuple, float], toxic: ToxicityModel | None = None, steps: int = 300) -> np.ndarray:
     """Weights of the logistic scorer; the last one is the bias."""
     weights = np.zeros(BUCKETS + 1)
     parts, target, first = [], [], 0
     for start, end, data, offsets in text_slices(pa.array(texts, pa.string())):
-        votes, distinct, found = votes_and_words(data, offsets)
+        votes, distinct, found = votes_and_words(data, offsets, toxic)
         row, bucket, value = features(votes, distinct, found)
         parts.append((row + first, bucket, value))
         target += [patterns[tuple(vote)] for vote in votes.tolist()]
@@ -117,18 +115,21 @@ def fit(texts: list[str], patterns: dict[tuple, float], steps: int = 300) -> np.
     return weights
 
 
-def score_quality(docs: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, toxic_labels: DataFrame | None = None) -> DataFrame:
     """doc_id, ``score`` (0 to 1, the higher the better) and ``kept`` of every row.
 
+    ``toxic_labels`` (doc_id, toxic: 1 or 0) teach what insults look like in the languages at hand; see
+    ``toxicity`` for how many are used. Without them insults count like other words.
     Null texts and texts without words score 0 and are not kept.
     """
     small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
+    toxic = None if toxic_labels is None else toxicity.train(docs, toxic_labels)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column("text")):
-                seen, times = np.unique(votes_and_words(data, offsets)[0], axis=0, return_counts=True)
+                seen, times = np.unique(votes_and_words(data, offsets, toxic)[0], axis=0, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"votes": pa.array(seen.tolist(), pa.list_(pa.int32())), "n": times})
 
     counted = (docs.mapInArrow(vote, "votes array<int>, n long").groupBy("votes").agg(F.sum("n").alias("n")).toPandas())
@@ -138,13 +139,13 @@ def score_quality(docs: DataFrame) -> DataFrame:
     share = min(1.0, SAMPLE / max(1, counted["n"].sum()))
     sample: pd.DataFrame = (docs.where(F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(1 << 20)) < share * (1 << 20))
                             .select("text").limit(2 * SAMPLE).toPandas())
-    weights = docs.sparkSession.sparkContext.broadcast(fit(sample["text"].tolist(), known))
+    weights = docs.sparkSession.sparkContext.broadcast(fit(sample["text"].tolist(), known, toxic))
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
         for _, _, data, offsets in text_slices(texts):
-            votes, distinct, found = votes_and_words(data, offsets)
+            votes, distinct, found = votes_and_words(data, offsets, toxic)
             row, bucket, value = features(votes, distinct, found)
             odds = np.bincount(row, weights.value[bucket] * value, minlength=len(found)) + weights.value[-1]
             out.append(np.where(found > 0, 1 / (1 + np.exp(-odds)), 0.0))

@@ -80,8 +80,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality score of every document and whether to keep it."""
-    return score_quality(_table(spark, folder, "documents"))
+    """The quality score of every document and whether to keep it.
+
+    Labels of toxic documents are learned from, but for a fifth of the documents; those of quality aren't.
+    """
+    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~_held_out()))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,3 +178,14 @@ def test_results_depend_on_the_own_text_only():
         for before in texts:
             for text in texts:
                 assert np.array_equal(of([before, text])[1], of([text])[0])
+
+
+def test_quality_learns_insults_in_each_language(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    found = (queries.document_quality(spark, folder).join(labels, "doc_id")
+             .join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id")
+             .where("quality = 1 and crc32(cast(cast(doc_id as string) as binary)) % 5 = 0").toPandas())
+    dropped = found[found["toxic"] == 1].groupby("lang")["kept"].apply(lambda kept: 1 - kept.mean())
+    assert dropped.mean() > 0.4 and dropped["en"] > 0.6
+    assert found[found["toxic"] == 0]["kept"].mean() > 0.95
