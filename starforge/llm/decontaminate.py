@@ -4,7 +4,8 @@ Every document is read as overlapping passages that are long enough to hold any
 passage is a query against an inverted index of the items. An item's BM25 score is taken as a
 share of the score of its own text, so one threshold fits all. Posting lists keep the highest
 weight of each block of items, and WAND skips blocks and items that cannot reach the threshold.
-What is retrieved counts as contaminated if the passage holds most five-word shingles of the item,
+Weights and passage lengths come from all items, so it makes no difference how many indexes they
+are split over. What is retrieved counts as contaminated if the passage holds most five-word shingles of the item,
 and some of both its first half, the question, and its second half, the answer.
 """
 
@@ -12,39 +13,65 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from starforge.llm.text_arrays import shingle_hashes, small_batches, text_slices, word_hashes
+from starforge.session import cut_lineage
 
 SHINGLE_WORDS = 5
 RETRIEVED_ABOVE = 0.7
 OVERLAP = 0.8
 BLOCKS = 64            # of items; a term keeps its highest weight in each
-INDEX_ITEMS = 5_000    # more items are searched in several passes, so an index stays small
+INDEX_WORDS = 500_000  # more are searched in several passes, so an index stays small
 K1, B = 1.2, 0.75
 
 
+@dataclass
+class ItemCounts:
+    """What the weights need to know of all items, however many of them an index holds."""
+
+    items: int
+    mean_words: float
+    longest: int
+    terms: np.ndarray      # hashed words, sorted; at least those of the index
+    found_in: np.ndarray   # items that hold each term
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _words(texts: pa.Array) -> pa.Array:
+    """The hashed words of each text, in order."""
+    out = []
+    for _, _, data, offsets in text_slices(texts):
+        words, sizes = word_hashes(data, offsets)
+        out += np.split(words.view(np.int64), np.cumsum(sizes)[:-1])
+    return pa.array(out, pa.list_(pa.int64()))
+
+
 class ItemIndex:
     """Posting lists of items over hashed words, with weights as shares of an item's own score."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], known: ItemCounts):
         data = np.frombuffer("".join(texts).encode(), np.uint8)
         offsets = np.cumsum([0, *(len(text.encode()) for text in texts)])
         words, sizes = word_hashes(data, offsets)
         owners = np.repeat(np.arange(len(ids)), sizes)
-        self.ids, self.longest = np.array(ids, np.int64), int(sizes.max(initial=1))
+        self.ids, self.longest = np.array(ids, np.int64), known.longest
         order = np.lexsort((owners, words))
         words, owners = words[order], owners[order]
         new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (owners[1:] != owners[:-1]))) if len(words) else order
         times = np.diff(new, append=len(words))
         self.words, self.items = words[new], owners[new]
         self.terms, self.starts, found_in = np.unique(self.words, return_index=True, return_counts=True)
-        idf = np.log1p((len(ids) - found_in + 0.5) / (found_in + 0.5))
-        length = K1 * (1 - B + B * sizes / max(sizes.mean(), 1))
+        holders = known.found_in[np.searchsorted(known.terms, self.terms)]
+        idf = np.log1p((known.items - holders + 0.5) / (holders + 0.5))
+        length = K1 * (1 - B + B * sizes / known.mean_words)
         weights = np.repeat(idf, found_in) * times * (K1 + 1) / (times + length[self.items])
         own = np.bincount(self.items, weights, minlength=len(ids))
         self.weights = weights / own[self.items]
@@ -147,14 +174,25 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     small_batches(spark)
-    items = items.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where("item_id is not null and text rlike '\\\\S'")
+    items = items.select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
+    items = cut_lineage(items.where("item_id is not null and text rlike '\\\\S'").withColumn("words", _words("text")))
     docs = (docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
             .where("doc_id is not null and text is not null"))
-    parts = max(1, math.ceil(items.count() / INDEX_ITEMS))
-    found = None
+    size = F.size("words")
+    count, total, longest = items.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0)), F.coalesce(F.max(size), F.lit(1))).first()
+    holders = (items.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term")
+               .agg(F.count("*").alias("found_in")))
+    parts = max(1, math.ceil(total / INDEX_WORDS))
+    found = []
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toPandas()
-        index = spark.sparkContext.broadcast(ItemIndex(rows["item_id"].tolist(), rows["text"].tolist()))
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        rows = own.select("item_id", "text").toPandas()
+        terms = holders.join(own.select(F.explode("words").alias("term")).distinct(), "term").toPandas()
+        hashes = terms["term"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(hashes)
+        known = ItemCounts(count, max(total / max(count, 1), 1.0), max(longest, 1), hashes[order],
+                           terms["found_in"].to_numpy(np.int64)[order])
+        index = spark.sparkContext.broadcast(ItemIndex(rows["item_id"].tolist(), rows["text"].tolist(), known))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -165,6 +203,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(x) for x in zip(*rows, strict=True)], ["doc_id", "item_id", "overlap"])
 
-        leaks = docs.mapInArrow(search, "doc_id long, item_id long, overlap double")
-        found = leaks if found is None else found.union(leaks)
-    return found.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
+        # Written at once, so no more than one index is held at a time.
+        found.append(cut_lineage(docs.mapInArrow(search, "doc_id long, item_id long, overlap double")))
+        index.unpersist()
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))

@@ -1,6 +1,6 @@
 """Near duplicates by a chosen-path set similarity join.
 
-Each text is the set of its two-word shingles. Minwise tokens are samples of a set on which two
+Each text is the set of its shingles, runs of consecutive words. Minwise tokens are samples of a set on which two
 sets agree as often as they are similar. In a tree, a node sends each text down the branch named
 by one of its tokens, and which token that is depends on the node. So similar texts stay together
 far more often than others. Independent trees repeat this until a pair at the limit of similarity
@@ -57,10 +57,10 @@ def _paths(tokens: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end, data, offsets in text_slices(batch.column("text")):
-            hashes, counts = shingle_hashes(*word_hashes(data, offsets), SHINGLE_WORDS)
+            hashes, counts = shingle_hashes(*word_hashes(data, offsets), width)
             ends = np.cumsum(counts)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(x, dtype=np.uint64)])
                     for x in (mix(hashes), mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))]
@@ -139,7 +139,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from found(carried)
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose full shingle sets are similar enough."""
     for batch in batches:
         for start in range(0, len(batch), 256):
@@ -147,7 +147,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, owners, sizes = [], [], np.zeros(len(part), np.int64)
             for name in ("text_a", "text_b"):
                 for first, end, data, offsets in text_slices(part.column(name)):
-                    found, counts = shingle_hashes(*word_hashes(data, offsets), SHINGLE_WORDS)
+                    found, counts = shingle_hashes(*word_hashes(data, offsets), width)
                     hashes.append(found)
                     owners.append(np.repeat(np.arange(first, end), counts))
                     sizes[first:end] += counts
@@ -160,12 +160,12 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(linked))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .mapInArrow(_confirmed, "a long, b long"))
+            .mapInArrow(lambda batches: _confirmed(batches, width), "a long, b long"))
 
 
-def _joined(table: pa.Table) -> pa.Table:
+def _joined(table: pa.Table, width: int) -> pa.Table:
     """Links between the components of two blocks of a crowd, from all pairs of their full sets.
 
     Components that pairs connect are linked to the least of them, so the links stay linear.
@@ -174,7 +174,7 @@ def _joined(table: pa.Table) -> pa.Table:
     for side in (table.filter(table["asks"]), table.filter(pc.invert(table["asks"]))):
         hashes, owners, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(len(side), np.int64)
         for first, end, data, offsets in text_slices(side["text"]):
-            found, sizes[first:end] = shingle_hashes(*word_hashes(data, offsets), SHINGLE_WORDS)
+            found, sizes[first:end] = shingle_hashes(*word_hashes(data, offsets), width)
             hashes.append(found)
             owners.append(np.repeat(np.arange(first, end), sizes[first:end]))
         sides.append((np.concatenate(hashes), np.concatenate(owners), sizes, side["component"].to_numpy()))
@@ -204,7 +204,7 @@ def _joined(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def _crowd_links(crowds: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
+def _crowd_links(crowds: DataFrame, known: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Links between components of ``known`` whose texts met in large nodes only.
 
     The largest component of a crowd needs no comparison within itself. All other texts ask
@@ -224,21 +224,23 @@ def _crowd_links(crowds: DataFrame, known: DataFrame, texts: DataFrame) -> DataF
     asked = rows.select(*shown, block[0].alias("block"), every[1].alias("asking_block"), F.lit(False).alias("asks"))
     asking = rows.where("component <> main").select(
         *shown, every[0].alias("block"), block[1].alias("asking_block"), F.lit(True).alias("asks"))
-    return asked.union(asking).groupBy("crowd", "block", "asking_block").applyInArrow(_joined, "a long, b long")
+    return asked.union(asking).groupBy("crowd", "block", "asking_block").applyInArrow(
+        lambda table: _joined(table, width), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles, component_id and ``kept`` of every row with an id.
 
     ``docs`` has the columns doc_id and text; ids are unique. ``component_id`` is the smallest doc_id
-    that links of at least 80% similarity lead to. A text without words, or a null one, is
-    linked with nothing. ``kept`` marks one document of each component. Rows without an id are
+    that links of at least 80% similarity lead to, where texts are compared as sets of shingles of
+    ``shingle_words`` words. A text with fewer words is one shingle; a text without words, or a null
+    one, is linked with nothing. ``kept`` marks one document of each component. Rows without an id are
     left out.
     """
     small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     sketches = cut_lineage(docs.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_1 long, set_2 long, bits long, paths binary"))
+        lambda batches: _sketch(batches, shingle_words), "doc_id long, n_shingles long, set_1 long, set_2 long, bits long, paths binary"))
     # Equal sets count once, so exact copies never meet in a node.
     equal = ["n_shingles", "set_1", "set_2"]
     firsts = (sketches.where("n_shingles > 0").groupBy(*equal)
@@ -263,7 +265,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         else:
             tried = (pairs.join(crowds.toDF("a", "crowd_a"), "a", "left").join(crowds.toDF("b", "crowd_b"), "b", "left")
                      .where(F.coalesce(F.col("crowd_a") != F.col("crowd_b"), F.lit(True))).select("a", "b"))
-        confirmed = _confirm(tried, texts)
+        confirmed = _confirm(tried, texts, shingle_words)
         links = cut_lineage(confirmed if links is None else links.union(confirmed))
         known = cut_lineage(connected_components(links))
         if salt < ROUNDS:
@@ -271,7 +273,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             pairs = cut_lineage(
                 pairs.join(tried, ["a", "b"], "left_anti").join(side[0], "a", "left").join(side[1], "b", "left")
                 .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
-    known = connected_components(links.union(_crowd_links(crowds, known, texts)))
+    known = connected_components(links.union(_crowd_links(crowds, known, texts, shingle_words)))
 
     groups = (firsts.select(*equal, F.col("first.doc_id").alias("node")).join(known, "node", "left")
               .select(*equal, F.coalesce("component", "node").alias("component_id")))

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from starforge.llm import language_id, queries, url_rules
+from starforge.llm import decontaminate, language_id, queries, url_rules
 from starforge.llm.byte_pairs import SPLIT, VOCABULARY_FILE, BytePairCodec, pieces
 from starforge.llm.chat_template import TemplateError, compile_template, format_conversations, read_back
 from starforge.llm.decontaminate import find_leaks
@@ -189,3 +189,10 @@ def test_quality_learns_insults_in_each_language(spark, data_root):
     dropped = found[found["toxic"] == 1].groupby("lang")["kept"].apply(lambda kept: 1 - kept.mean())
     assert dropped.mean() > 0.4 and dropped["en"] > 0.6
     assert found[found["toxic"] == 0]["kept"].mean() > 0.95
+
+
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.01")
+    whole = sorted(queries.benchmark_leaks(spark, folder).collect())
+    monkeypatch.setattr(decontaminate, "INDEX_WORDS", 2_000)
+    assert whole and sorted(queries.benchmark_leaks(spark, folder).collect()) == whole
