@@ -28,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates stays."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
+    """One document of each group that shares most of its five-word shingles stays."""
+    kept = near_duplicates(docs, shingle_words=5).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
 
 
