@@ -47,7 +47,8 @@ class PartedTable:
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is in ``keys``; reads only the parts that may hold them."""
         parts = self.parts()
-        rows = self._read(parts[p] for p in self._touched(keys, self._width()) if p in parts)
+        touched = self._touched(keys, self._width()) if parts else []
+        rows = self._read(parts[p] for p in touched if p in parts)
         return rows.join(keys.select(self.key), self.key, "left_semi").select(rows.columns)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> list[int]:

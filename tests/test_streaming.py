@@ -202,3 +202,9 @@ def test_small_batch_leaves_other_parts_alone(spark, scratch):
     assert len(got) == 1001 and got[450] == (5450, "new1") and got[460] == (5460, "new0") and got[7] == (5007, "old")
     assert got[2000] == (6000, "new1")
     assert current.read().count() == 102
+
+
+def test_a_new_table_has_no_rows_to_look_for(spark, scratch):
+    table = PartedTable(Warehouse(spark, f"{scratch}/wh"), "new", "productid", "productid long, productname string")
+    unread = spark.range(3).select(F.raise_error(F.lit("keys were gathered")).cast("long").alias("productid"))
+    assert table.rows_of(unread).columns == ["productid", "productname"]
