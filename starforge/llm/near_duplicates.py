@@ -6,11 +6,11 @@ by one of its tokens, and which token that is depends on the node. So similar te
 far more often than others. Independent trees repeat this until a pair at the limit of similarity
 meets in no node less than once in 100,000 times.
 
-All pairs of a small node are candidates. They pass a comparison of 64 one-bit minwise samples and
-are confirmed on full sets. In a large node only pairs with a few pivots are. They link most copies,
-but not all: copies may resemble one original and not each other. So texts of overlapping large
-nodes form a crowd, and at the end its full sets are compared wherever two texts are not connected
-yet, in blocks that are spread over tasks.
+Candidates pass a comparison of 64 one-bit minwise samples and are confirmed on full sets. At first
+only pairs with a few pivots of a node are candidates. They link most copies, but not all: copies may
+resemble one original and not each other. So all other pairs of a small node follow, as far as they are
+not connected yet. Texts of overlapping large nodes form a crowd, and at the end its full sets are
+compared wherever two texts are not connected yet, in blocks that are spread over tasks.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ LEVELS = 4            # tokens that name a node
 SMALL_NODE = 48
 PIVOTS = 4
 CARRIED_ROWS = 1 << 15
-ROUNDS = 3
+TRIED = 3             # candidates per text that are compared first
 BLOCK = 512           # texts on each side of one comparison within a crowd
 DENSE_COLUMNS = 4096
 TOKENS = 64
@@ -81,52 +81,66 @@ def _split_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, 2048)
             yield pa.RecordBatch.from_pydict({
                 "node": np.frombuffer(b"".join(part.column("paths").to_pylist()), np.int64),
-                **{c: np.repeat(part.column(c).to_numpy(), TREES) for c in ("doc_id", "n_shingles", "bits")}})
+                **{c: np.repeat(part.column(c).to_numpy(), TREES) for c in ("doc_id", "n_shingles", "bits", "component", "crowd")}})
 
 
 def _may_link(rows: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Candidate pairs of doc_ids, the larger first, that sizes and bits don't rule out."""
-    a, b = rows[i], rows[j]
+    """Candidate pairs of doc_ids, the larger first, that sizes and bits don't rule out.
+
+    Pairs that are connected already, or left to the comparison of their crowd, are none.
+    """
+    apart = (rows["component"][i] != rows["component"][j]) & (rows["crowd"][i] != rows["crowd"][j])
+    a, b = rows[i[apart]], rows[j[apart]]
     small, large = np.minimum(a["n"], b["n"]), np.maximum(a["n"], b["n"])
     near = ((100 * small >= SIMILAR_PERCENT * large)
-            & (64 - np.bitwise_count(a["bits"] ^ b["bits"]).astype(np.int64) >= SHARED_BITS) & (a["id"] != b["id"]))
+            & (64 - np.bitwise_count(a["bits"] ^ b["bits"]).astype(np.int64) >= SHARED_BITS))
     a, b = a["id"][near], b["id"][near]
     return np.stack([np.maximum(a, b), np.minimum(a, b)])
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], every_pair: bool) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of texts in the same node; the rows arrive sorted by node.
 
-    Rows with ``crowded`` are no candidates: they tie each text of a large node to its first one.
+    At first these are the pairs with a few pivots of each node, so they stay linear in its size.
+    Rows with ``crowded`` are no candidates: they tie each text of a large node to its first one, and
+    each text of a small node with further pairs to itself. With ``every_pair``, all pairs of small
+    nodes are given out; those of large ones are in one crowd.
     """
-    kind = np.dtype([("node", np.int64), ("id", np.int64), ("n", np.int64), ("bits", np.uint64)])
+    kind = np.dtype([("node", np.int64), ("id", np.int64), ("n", np.int64), ("bits", np.uint64),
+                     ("component", np.int64), ("crowd", np.int64)])
     carried = np.zeros(0, kind)
     parted = None  # the node of which a part was handled before
 
     def found(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # The same few texts come first in most trees, so repeated trees add few pairs.
+        rows = rows[np.lexsort((mix(rows["id"].astype(np.uint64)), rows["node"]))]
         starts = np.flatnonzero(np.diff(rows["node"], prepend=~rows["node"][:1]))
         sizes = np.diff(starts, append=len(rows))
-        large = (sizes > SMALL_NODE) | (rows["node"][starts] == parted)
-        tied = np.repeat(large, sizes)
-        ties = np.unique(np.stack([rows["id"], rows["id"][np.repeat(starts, sizes)]])[:, tied], axis=1)
-        yield pa.RecordBatch.from_pydict({"a": ties[0], "b": ties[1], "crowded": np.ones(ties.shape[1], bool)})
         pairs = []
         for size in np.unique(sizes[(sizes > 1) & (sizes <= SMALL_NODE)]):  # all small nodes of a size at once
             i, j = np.triu_indices(size, 1)
+            if not every_pair:
+                i, j = i[i < PIVOTS], j[i < PIVOTS]
             first = starts[sizes == size][:, None]
             pairs.append(_may_link(rows, (first + i).ravel(), (first + j).ravel()))
-        for start, size in zip(starts[sizes > SMALL_NODE], sizes[sizes > SMALL_NODE], strict=True):
-            # The same few texts are the pivots in most trees, so repeated trees add few pairs.
-            pivots = start + np.argsort(mix(rows["id"][start:start + size].astype(np.uint64)))[:PIVOTS]
-            pairs.append(_may_link(rows, np.tile(np.arange(start, start + size), PIVOTS), np.repeat(pivots, size)))
+        if not every_pair:
+            large = (sizes > SMALL_NODE) | (rows["node"][starts] == parted)
+            tied = np.repeat(large | (sizes > PIVOTS + 1), sizes)
+            to = np.where(np.repeat(large, sizes), rows["id"][np.repeat(starts, sizes)], rows["id"])
+            ties = np.unique(np.stack([rows["id"], to])[:, tied], axis=1)
+            yield pa.RecordBatch.from_pydict({"a": ties[0], "b": ties[1], "crowded": np.ones(ties.shape[1], bool)})
+            for start, size in zip(starts[sizes > SMALL_NODE], sizes[sizes > SMALL_NODE], strict=True):
+                pairs.append(_may_link(rows, np.tile(np.arange(start, start + size), PIVOTS),
+                                       np.repeat(np.arange(start, start + PIVOTS), size)))
         if pairs:
             a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
             yield pa.RecordBatch.from_pydict({"a": a, "b": b, "crowded": np.zeros(len(a), bool)})
 
     for batch in batches:
         rows = np.zeros(len(batch), kind)
-        rows["node"], rows["id"] = batch.column("node").to_numpy(), batch.column("doc_id").to_numpy()
-        rows["n"], rows["bits"] = batch.column("n_shingles").to_numpy(), batch.column("bits").to_numpy().view(np.uint64)
+        for name, column in (("node", "node"), ("id", "doc_id"), ("n", "n_shingles"), ("component", "component"), ("crowd", "crowd")):
+            rows[name] = batch.column(column).to_numpy()
+        rows["bits"] = batch.column("bits").to_numpy().view(np.uint64)
         rows = np.concatenate([carried, rows])
         if not len(rows):
             continue
@@ -139,6 +153,14 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from found(carried)
 
 
+def _met(texts: DataFrame, every_pair: bool) -> DataFrame:
+    """The pairs and ties that ``_candidates`` finds among sketched texts with component and crowd."""
+    return cut_lineage(
+        texts.mapInArrow(_split_paths, "node long, doc_id long, n_shingles long, bits long, component long, crowd long")
+        .repartition("node").sortWithinPartitions("node")
+        .mapInArrow(lambda batches: _candidates(batches, every_pair), "a long, b long, crowded boolean").distinct())
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose full shingle sets are similar enough."""
     for batch in batches:
@@ -245,34 +267,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     equal = ["n_shingles", "set_1", "set_2"]
     firsts = (sketches.where("n_shingles > 0").groupBy(*equal)
               .agg(F.min(F.struct("doc_id", "bits", "paths")).alias("first")))
-    met = cut_lineage(
-        firsts.select("n_shingles", "first.*").mapInArrow(
-            _split_paths, "node long, doc_id long, n_shingles long, bits long")
-        .repartition("node").sortWithinPartitions("node")
-        .mapInArrow(_candidates, "a long, b long, crowded boolean").distinct())
+    sketched = firsts.select("n_shingles", "first.*")
+    met = _met(sketched.withColumns({"component": F.col("doc_id"), "crowd": F.col("doc_id")}), every_pair=False)
     pairs, ties = (met.where(kind).select("a", "b") for kind in ("not crowded", "crowded"))
     crowds = cut_lineage(connected_components(ties).toDF("doc_id", "crowd"))
-    members = met.select(F.col("a").alias("doc_id")).union(met.select("b")).distinct()
+    members = cut_lineage(met.select(F.col("a").alias("doc_id")).union(met.select("b")).distinct())
     texts = cut_lineage(docs.join(members, "doc_id", "left_semi"))
 
-    # Each round confirms one candidate per text, then leaves out the pairs that are connected by
-    # now. In large groups of copies nearly all are, so few pairs are left for the end. Pairs of one
-    # crowd are left to the comparison within it.
-    links = None
-    for salt in range(ROUNDS + 1):
-        if salt < ROUNDS:
-            tried = cut_lineage(pairs.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(salt))).alias("b")))
-        else:
-            tried = (pairs.join(crowds.toDF("a", "crowd_a"), "a", "left").join(crowds.toDF("b", "crowd_b"), "b", "left")
-                     .where(F.coalesce(F.col("crowd_a") != F.col("crowd_b"), F.lit(True))).select("a", "b"))
-        confirmed = _confirm(tried, texts, shingle_words)
-        links = cut_lineage(confirmed if links is None else links.union(confirmed))
-        known = cut_lineage(connected_components(links))
-        if salt < ROUNDS:
-            side = [known.toDF(x, f"component_{x}") for x in "ab"]
-            pairs = cut_lineage(
-                pairs.join(tried, ["a", "b"], "left_anti").join(side[0], "a", "left").join(side[1], "b", "left")
-                .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
+    # A few candidates per text connect nearly all of a large group of copies. The nodes then give out
+    # only pairs that are neither connected by now nor in one crowd, which is compared as a whole.
+    tried = cut_lineage(
+        pairs.groupBy("a").agg(F.array(*[F.min_by("b", F.xxhash64("b", F.lit(salt))) for salt in range(TRIED)]).alias("b"))
+        .select("a", F.explode(F.array_distinct("b")).alias("b")))
+    links = cut_lineage(_confirm(tried, texts, shingle_words))
+    known = connected_components(links).toDF("doc_id", "component")
+    left = _met(sketched.join(members, "doc_id", "left_semi").join(known, "doc_id", "left").join(crowds, "doc_id", "left")
+                .withColumns({name: F.coalesce(name, "doc_id") for name in ("component", "crowd")}), every_pair=True)
+    links = cut_lineage(links.union(
+        _confirm(left.select("a", "b").join(tried, ["a", "b"], "left_anti"), texts, shingle_words)))
+    known = cut_lineage(connected_components(links))
     known = connected_components(links.union(_crowd_links(crowds, known, texts, shingle_words)))
 
     groups = (firsts.select(*equal, F.col("first.doc_id").alias("node")).join(known, "node", "left")

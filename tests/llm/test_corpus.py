@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starforge.llm import decontaminate, language_id, queries, url_rules
@@ -12,7 +13,7 @@ from starforge.llm.byte_pairs import SPLIT, VOCABULARY_FILE, BytePairCodec, piec
 from starforge.llm.chat_template import TemplateError, compile_template, format_conversations, read_back
 from starforge.llm.decontaminate import find_leaks
 from starforge.llm.fingerprints import fingerprint, likeness, near_copies
-from starforge.llm.near_duplicates import near_duplicates
+from starforge.llm.near_duplicates import PIVOTS, SMALL_NODE, _candidates, near_duplicates
 from starforge.llm.quality import score_quality, votes_and_words
 from starforge.llm.repeated_spans import remove_repeats
 from starforge.llm.sharding import balanced_shards
@@ -55,6 +56,21 @@ def test_copies_that_resemble_only_their_original(spark):
     assert len(got) == 3001 and {r["component_id"] for r in got} == {0}
 
 
+def test_candidates_stay_linear_in_a_node():
+    size = SMALL_NODE
+    node = {"node": np.zeros(size, np.int64), "n_shingles": np.full(size, 9), "bits": np.zeros(size, np.int64),
+            **{name: np.arange(size) for name in ("doc_id", "component", "crowd")}}
+
+    def pairs(every_pair, **changed):
+        batches = list(_candidates(iter([pa.RecordBatch.from_pydict({**node, **changed})]), every_pair))
+        return [(row["a"], row["b"]) for batch in batches for row in batch.to_pylist() if not row["crowded"]]
+
+    assert len(pairs(False)) <= PIVOTS * size
+    assert len(pairs(True)) == size * (size - 1) // 2
+    two = np.arange(size) // (size - 1)
+    assert len(pairs(True, component=two)) == len(pairs(True, crowd=two)) == size - 1
+
+
 def test_remove_repeats(docs):
     seen: dict[bytes, int] = {}
     for row in remove_repeats(docs).orderBy("doc_id").collect():
