@@ -52,9 +52,8 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray) -> Anchored:
     starts = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
     if not len(starts):
         return Anchored(*(np.zeros(0, np.int64),) * 4)
-    at = np.arange(len(data) - ANCHOR_BYTES + 1)
-    hashes = mix(PrefixHashes(data).of(at, at + ANCHOR_BYTES))
-    least = (hashes >> _PLACE_BITS << _PLACE_BITS) | at.astype(np.uint64)
+    hashes = mix(PrefixHashes(data).of_all(ANCHOR_BYTES))
+    least = (hashes >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
     width, wanted = 1, LENGTH - ANCHOR_BYTES + 1
     while width < wanted:  # the least of each window, by doubling
         step = min(width, wanted - width)
@@ -185,15 +184,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         number = np.cumsum(new) - 1
         firsts, first_keys = order[new], keys[new]
         least = np.repeat(x["ids"][firsts], sizes[firsts] - LENGTH + 1)  # per window of each content
-        ends = np.cumsum(sizes[firsts])
         window_ends = np.cumsum(sizes[firsts] - LENGTH + 1)
+        # A content that no other one shares its anchor with has no window in common with any.
+        same = np.append(False, first_keys[1:] == first_keys[:-1])
+        compared = np.flatnonzero(same | np.append(same[1:], False))
+        ends = np.cumsum(sizes[firsts[compared]])
         start = 0
-        while start < len(firsts):
+        while start < len(compared):
             # Whole groups of equal anchors, up to half a megabyte at a time unless one group is larger.
             end = max(int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SORTED_BYTES)), start + 1)
-            while end < len(firsts) and first_keys[end] == first_keys[end - 1]:
+            while end < len(compared) and same[compared[end]]:
                 end += 1
-            chosen = firsts[start:end]
+            chosen = firsts[compared[start:end]]
             if end - start > 1:
                 size = sizes[chosen]
                 gaps = size + 1  # a zero byte ends each content, and no window may hold it
@@ -210,10 +212,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 suffix_slot = slot[suffixes]
                 equal &= (suffix_slot[1:] >= 0) & (suffix_slot[:-1] >= 0)
                 heads = np.flatnonzero(np.append(True, ~equal))
-                part = least[window_ends[start] - windows[0]:window_ends[end - 1]]
+                own = within + np.repeat(window_ends[compared[start:end]] - windows, windows)
+                part = least[own]
                 owner = np.where(suffix_slot >= 0, part[suffix_slot], np.iinfo(np.int64).max)
                 owner = np.repeat(np.minimum.reduceat(owner, heads), np.diff(heads, append=len(owner)))
-                part[suffix_slot[suffix_slot >= 0]] = owner[suffix_slot >= 0]
+                least[own[suffix_slot[suffix_slot >= 0]]] = owner[suffix_slot >= 0]
             start = end
         spans = []
         for start in range(0, len(order), 1 << 16):  # back to every occurrence

@@ -15,19 +15,25 @@ from starforge.llm.text_arrays import mix, powers
 
 _BASE = 0xA0761D6478BD642F
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))  # a random number for each byte
 
 
 class PrefixHashes:
     """Hashes of any substring of a byte string."""
 
     def __init__(self, data: np.ndarray):
-        values = mix(data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data))
+        values = _BYTES[data] * powers(_BASE, len(data))
         self.sums = np.concatenate([[np.uint64(0)], np.cumsum(values, dtype=np.uint64)])
         self.shift = powers(_BASE_INVERSE, len(data) + 1)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.shift[start]
 
+    def of_all(self, length: int) -> np.ndarray:
+        """The hashes of all substrings of ``length`` bytes, by their starts."""
+        n = max(len(self.sums) - length, 0)
+        return (self.sums[length:] - self.sums[:n]) * self.shift[:n]
+
 
 def _smaller_than_successor(data: np.ndarray) -> np.ndarray:
     """True for S suffixes; the end of the string counts as the smallest symbol."""

@@ -17,7 +17,7 @@ from starforge.llm.near_duplicates import PIVOTS, SMALL_NODE, _candidates, near_
 from starforge.llm.quality import score_quality, votes_and_words
 from starforge.llm.repeated_spans import remove_repeats
 from starforge.llm.sharding import balanced_shards
-from starforge.llm.suffix_array import suffix_order
+from starforge.llm.suffix_array import PrefixHashes, suffix_order
 
 LONG = " ".join(f"word{k}" for k in range(400))
 # Made up: nulls, empty and blank texts, repeats, near copies, and columns an operator might add itself.
@@ -71,6 +71,14 @@ def test_candidates_stay_linear_in_a_node():
     assert len(pairs(True, component=two)) == len(pairs(True, crowd=two)) == size - 1
 
 
+def test_hashes_of_all_substrings():
+    data = np.frombuffer(b"to be or not to be", np.uint8)
+    hashes = PrefixHashes(data)
+    at = np.arange(len(data) - 4)
+    assert hashes.of_all(5).tolist() == hashes.of(at, at + 5).tolist()
+    assert hashes.of_all(5)[0] == hashes.of_all(5)[13] and len(hashes.of_all(len(data) + 1)) == 0
+
+
 def test_remove_repeats(docs):
     seen: dict[bytes, int] = {}
     for row in remove_repeats(docs).orderBy("doc_id").collect():
