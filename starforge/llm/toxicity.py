@@ -32,7 +32,6 @@ KINDS_SAMPLE = 4_000        # texts that the kinds are found from
 LEAST_APART = 0.15          # squared distance of two kinds; languages are 0.3 or more apart
 LEAST_SHARE = 0.01          # of the sampled texts in a kind
 LABELLED = 1 << 19          # labelled documents learned from, about; more are sampled down to this
-EXPRESSIONS = 1 << 20       # at most so many expressions have counts of their own
 DISCOUNT = 5
 DAMPING = 0.7               # an expression that occurs n times in a text counts as n ** DAMPING
 UNIT = 64                   # counts are summed in whole parts of this
@@ -251,20 +250,15 @@ def _ratios(counts: DataFrame, kinds: int) -> tuple[np.ndarray, np.ndarray]:
     bins = (sized.groupBy("kind", "class", F.floor(16 * F.log2("n")).alias("bin"))  # a few hundred for each kind
             .agg(F.count("*").alias("expressions"), F.avg("n").alias("mean")).toPandas())
     per_kind = [bins[bins["kind"] == k][["class", "expressions", "mean"]].to_numpy(float) for k in range(kinds)]
-    discount = float(DISCOUNT * UNIT)
-    while True:
-        found = [_discounts(x, discount) for x in per_kind]
-        own = sum(x[x[:, 2] > np.array(f[:2])[x[:, 0].astype(int)], 1].sum() for x, f in zip(per_kind, found, strict=True))
-        if own <= EXPRESSIONS:
-            break
-        discount *= 1.5
+    found = [_discounts(x, float(DISCOUNT * UNIT)) for x in per_kind]
     limits = [F.array(*[F.lit(float(f[k])) for f in found])[F.col("kind")] for k in range(2)]
-    rows = counts.where((F.col("ordinary") > limits[0]) | (F.col("toxic") > limits[1])).toPandas()
+    # Only labelled texts give counts, so their number bounds these rows, however many texts there are.
+    rows = counts.where((F.col("ordinary") > limits[0]) | (F.col("toxic") > limits[1])).toArrow()
     texts = counts.groupBy("kind").agg(F.sum("texts")).toPandas().set_index("kind").iloc[:, 0]
-    kind = rows["kind"].to_numpy(int)
+    kind = rows["kind"].to_numpy()
     limit, totals = np.array(found), np.array([[(x[x[:, 0] == k, 1] * x[x[:, 0] == k, 2]).sum() for k in range(2)] for x in per_kind])
-    backoff = limit[kind, 2] * rows["texts"].to_numpy(float) / texts.reindex(kind).to_numpy(float)
-    chance = [np.maximum(rows[name].to_numpy(float) - limit[kind, k], 0) / totals[kind, k] + backoff for k, name in enumerate(classes)]
-    keys = _keys(kind, rows["stem"].to_numpy(np.int64).view(np.uint64))
+    backoff = limit[kind, 2] * rows["texts"].to_numpy() / texts.reindex(kind).to_numpy(float)
+    chance = [np.maximum(rows[name].to_numpy() - limit[kind, k], 0) / totals[kind, k] + backoff for k, name in enumerate(classes)]
+    keys = _keys(kind, rows["stem"].to_numpy().view(np.uint64))
     order = np.argsort(keys)
     return keys[order], np.log(chance[1] / chance[0])[order]

@@ -142,6 +142,15 @@ def test_toxicity_of_odd_texts(spark):
         assert len({row[0] for row in frame.select(model.score(frame["text"])).collect()}) == 1
 
 
+def test_every_frequent_expression_has_a_ratio(spark):
+    n = 1_100_000  # each occurs in ten ordinary or ten toxic texts
+    many = 10 * toxicity.UNIT
+    counts = spark.range(n).selectExpr("0 as kind", "id as stem", "10L as texts", f"{many}L * (id % 2) as ordinary",
+                                       f"{many}L * (1 - id % 2) as toxic")
+    keys, ratios = toxicity._ratios(counts, 1)
+    assert len(keys) == n and (ratios > 0).sum() == (ratios < 0).sum() == n // 2
+
+
 def test_expressions_end_with_their_text():
     texts = [b"Ab", b"c abcdefghij ab", b"", b"x1y"]
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
